@@ -14,16 +14,25 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.model import ALL_STAGING, CUSTOMERS_NEXT, STAGING_KEYS
-from starloom.operators import profile
+from starloom.model import ALL_STAGING, CUSTOMERS_NEXT, STAGING_KEYS, STAR_TABLES
+from starloom.operators import constraints, profile
 from starloom.operators.joins import orphan_counts
 from starloom.operators.profile import union_all
+from starloom.operators.quality import dq_report, scorecard
 from starloom.operators.rules import count_rules, domain_violation, extra_metrics, range_violation
 from starloom.plans import dimensions as dims
-from starloom.plans import facts
+from starloom.plans import facts, history
 from starloom.plans.reconcile import CLEANERS, cleansing_counters as counters_of
-from starloom.plans.rules import DOMAIN_RULES, EXTRA_ORDER_METRICS, RANGE_RULES
-from starloom.sources.tables import read_staged
+from starloom.plans.rules import (DOMAIN_RULES, DQ_FACT_ORDER, DQ_RCL_ORDERS, EXTRA_ORDER_METRICS,
+                                  RANGE_RULES, STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS)
+from starloom.plans.warehouse import build_warehouse as build_star
+from starloom.plans.warehouse import reconcile_sources as reconcile_job
+from starloom.plans.warehouse import row_reconciliation, stored_reconciled
+from starloom.session import new_run_dir
+from starloom.sources.csv import export_csv, read_exported_csv
+from starloom.sources.jdbc import embedded_database_url, read_table_parallel, write_table
+from starloom.sources.reports import read_reports, save_report
+from starloom.sources.tables import TableStore, read_staged
 
 # The load date of the first build, and of the later customer extract.
 LOAD_DATE = dt.date(2026, 1, 1)
@@ -270,3 +279,245 @@ def snapshot_customers(spark: SparkSession, folder: str, load_date: dt.date) ->
     rcl = CLEANERS["customers"].run(stg)
     return dims.dim_customer(rcl, load_date)
 
+
+
+# ------------------------------------------------------------ stored tables
+
+
+def run_store(spark: SparkSession, purpose: str) -> tuple[str, TableStore]:
+    """A fresh run folder under the shared checkpoint root, and a store in it."""
+    run = new_run_dir(spark, purpose)
+    return run, TableStore(spark, f"{run}/tables", fresh=True)
+
+
+def _stored(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    _, store = run_store(spark, name)
+    store.overwrite(name, df)
+    return store.read(name)
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension, written and read back."""
+    return _stored(spark, "dim_date", Staged(spark, folder).dim("dim_date"))
+
+
+def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension (one current version per person), written and read back."""
+    return _stored(spark, "dim_customer", Staged(spark, folder).dim("dim_customer"))
+
+
+def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Seller dimension, written and read back."""
+    return _stored(spark, "dim_seller", Staged(spark, folder).dim("dim_seller"))
+
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension, written and read back."""
+    return _stored(spark, "dim_product", Staged(spark, folder).dim("dim_product"))
+
+
+def dim_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment dimension, written and read back."""
+    return _stored(spark, "dim_payment", Staged(spark, folder).dim("dim_payment"))
+
+
+def fact_sale_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Item fact with resolved keys; a missing mandatory key fails before storing."""
+    return _stored(spark, "fact_sale_item", Staged(spark, folder).fact_sale_item())
+
+
+def fact_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Order fact, written with its quality report; the stored rows are returned."""
+    return _fact_order_run(spark, folder)[0]
+
+
+def _fact_order_run(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    st = Staged(spark, folder)
+    run, store = run_store(spark, "fact_order")
+    built = st.fact_order()
+    store.overwrite("fact_order", built)
+    stored = store.read("fact_order")
+    pairs = facts.order_customer_pairs(st.rcl("orders"), st.rcl("customers"))
+    report = dq_report(DQ_FACT_ORDER, pairs, built, stored)
+    save_report(report, f"{run}/reports", DQ_FACT_ORDER.job_name)
+    return stored, f"{run}/reports"
+
+
+def dq_fact_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality report of the order fact, as saved."""
+    _, reports = _fact_order_run(spark, folder)
+    return read_reports(spark, reports).drop("file_name")
+
+
+def _dim_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Build one dimension, store it, and save and return its quality report."""
+    st = Staged(spark, folder)
+    run, store = run_store(spark, f"dq_{table}")
+    store.overwrite(table, st.dim(table))
+    stored = store.read(table)
+    sources = {
+        "dim_date": lambda: st.dates(),
+        "dim_customer": lambda: st.rcl("customers"),
+        "dim_seller": lambda: st.rcl("sellers"),
+        "dim_product": lambda: dims.product_rows(st.rcl("products"),
+                                                 st.rcl("product_category_translation")),
+        "dim_payment": lambda: st.rcl("order_payments").select("payment_type", "payment_installments"),
+    }
+    suite = STAR_SUITES[table]
+    report = dq_report(suite, sources[table](), dims.dim_rows(stored), stored)
+    save_report(report, f"{run}/reports", suite.job_name)
+    return read_reports(spark, f"{run}/reports").drop("file_name")
+
+
+def dq_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return _dim_report(spark, folder, "dim_customer")
+
+
+def dq_dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    return _dim_report(spark, folder, "dim_seller")
+
+
+def dq_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    return _dim_report(spark, folder, "dim_product")
+
+
+def dq_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return _dim_report(spark, folder, "dim_date")
+
+
+def dq_dim_payment(spark: SparkSession, folder: str) -> DataFrame:
+    return _dim_report(spark, folder, "dim_payment")
+
+
+def dq_report_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Report from staged orders to reconciled orders and the stored table."""
+    st = Staged(spark, folder)
+    run, store = run_store(spark, "dq_rcl_orders")
+    built = st.rcl("orders")
+    store.overwrite("rcl_orders", built)
+    report = dq_report(DQ_RCL_ORDERS, st.staging("stg_orders"), built, store.read("rcl_orders"))
+    save_report(report, f"{run}/reports", DQ_RCL_ORDERS.job_name)
+    return read_reports(spark, f"{run}/reports").drop("file_name")
+
+
+# ------------------------------------------------------------ warehouse runs
+
+
+def reconcile_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile all nine staged tables into a fresh store; status per job."""
+    _, store = run_store(spark, "reconcile")
+    st = Staged(spark, folder)
+    return reconcile_job(spark, st.staging, store)
+
+
+def dq_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged, cleaned and stored row counts per reconciled table."""
+    _, store = run_store(spark, "row_reconciliation")
+    return row_reconciliation(spark, Staged(spark, folder).staging, store)
+
+
+def warehouse_run(spark: SparkSession, folder: str, load_date: dt.date = LOAD_DATE):
+    """Reconcile into a fresh run folder, then build and publish the star.
+
+    Returns (status rows, run folder). The reconciled layer is stored first
+    so every later reader (dimensions, fact, reports) scans it once each
+    instead of recomputing it.
+    """
+    run, store = run_store(spark, "warehouse")
+    status = reconcile_job(spark, Staged(spark, folder).staging, store)
+    failed = status.where(F.col("status") != "COMPLETED").count()
+    if failed:
+        raise RuntimeError(f"reconcile failed for {failed} job(s); star not built")
+    result = build_star(spark, stored_reconciled(store), store, load_date, f"{run}/reports")
+    return result, run
+
+
+def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh of the star from the staged tables: status per star table."""
+    return warehouse_run(spark, folder)[0]
+
+
+def report_json_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """The six saved reports of a warehouse build, read back from JSON."""
+    result, run = warehouse_run(spark, folder)
+    result.collect()
+    return read_reports(spark, f"{run}/reports")
+
+
+def dq_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the six saved reports; also written as a headered CSV."""
+    result, run = warehouse_run(spark, folder)
+    result.collect()
+    card = scorecard(read_reports(spark, f"{run}/reports"))
+    export_csv(card, f"{run}/dq_metrics_summary.csv", single_file=True)
+    return card
+
+
+def dq_fact_sale_item(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality report of the item fact, as saved by a warehouse build."""
+    result, run = warehouse_run(spark, folder)
+    result.collect()
+    return read_reports(spark, f"{run}/reports").where(F.col("job_name") == "dq_fact_sale_item") \
+        .drop("file_name")
+
+
+def star_tables(st: Staged) -> dict[str, DataFrame]:
+    """The six star tables as built (not stored)."""
+    out = {n: st.dim(n) for n in ("dim_date", "dim_customer", "dim_seller", "dim_product", "dim_payment")}
+    out["fact_sale_item"] = st.fact_sale_item()
+    return out
+
+
+def check_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """NOT NULL and maximum-length audits of the six star tables."""
+    tables = star_tables(Staged(spark, folder))
+    return union_all([constraints.check_columns(tables[t], t, STAR_COLUMN_RULES[t]) for t in STAR_TABLES])
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Key audits of the six star tables (versioned dimensions: current rows)."""
+    tables = star_tables(Staged(spark, folder))
+    return union_all([
+        constraints.check_unique(tables[t], t, keys, F.col("is_current") if cur else None, cur)
+        for t, keys, cur in STAR_UNIQUE_KEYS])
+
+
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment dimension exported as headered CSV and read back as text."""
+    run = new_run_dir(spark, "csv_export")
+    path = f"{run}/dim_payment.csv"
+    export_csv(Staged(spark, folder).dim("dim_payment"), path, single_file=True)
+    return read_exported_csv(spark, path)
+
+
+def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged products through an embedded database and back, in parallel reads."""
+    products = Staged(spark, folder).staging("stg_products")
+    url = embedded_database_url(new_run_dir(spark, "jdbc").rsplit("/", 1)[-1])
+    write_table(products, url, "stg_products", batch_size=5000)
+    return read_table_parallel(spark, url, "stg_products", products.columns, partitions=4)
+
+
+# ------------------------------------------------------------ dimension merges
+
+
+def scd2_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The later customer extract merged as type-2 history, as a new snapshot."""
+    st = Staged(spark, folder)
+    current = st.dim("dim_customer", LOAD_DATE)
+    snapshot = dims.dim_rows(snapshot_customers(spark, folder, NEXT_LOAD_DATE))
+    merged = history.scd2_merge(current, snapshot, CUSTOMER_ATTRIBUTES, NEXT_LOAD_DATE, "dim_customer")
+    return _stored(spark, "dim_customer", merged)
+
+
+def upsert_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The later customer extract applied as in-place updates, as a new snapshot."""
+    st = Staged(spark, folder)
+    current = st.dim("dim_customer", LOAD_DATE)
+    updates = dims.dim_rows(snapshot_customers(spark, folder, NEXT_LOAD_DATE))
+    merged = history.upsert_dimension(current, updates, CUSTOMER_ATTRIBUTES, NEXT_LOAD_DATE,
+                                      "dim_customer")
+    return _stored(spark, "dim_customer", merged)
+
+
+CUSTOMER_ATTRIBUTES = ("customer_region", "customer_city", "customer_state")

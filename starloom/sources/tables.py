@@ -55,10 +55,12 @@ class TableStore:
     named by its newest commit record; an empty list means emptied.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fresh: bool = False):
+        """``fresh``: the caller just created ``root``, so no log exists yet."""
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[str, str] = {}
+        self._no_log = fresh
 
     @property
     def log_path(self) -> str:
@@ -66,6 +68,8 @@ class TableStore:
 
     def current_entries(self) -> dict[str, tuple[list[str], str | None]]:
         """Newest (segments, schema JSON) per table: a small read of the log."""
+        if self._no_log:
+            return {}
         try:
             log = self.spark.read.schema(COMMIT_SCHEMA).json(self.log_path)
             newest = log.groupBy("table").agg(
@@ -122,6 +126,7 @@ class TableStore:
             rows.append((cid, seq, t, list(segs), schema))
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1) \
             .write.mode("append").json(self.log_path)
+        self._no_log = False
 
     def overwrite(self, table: str, df: DataFrame) -> int:
         """Replace the table's contents; refuse empty input, keeping the old."""
