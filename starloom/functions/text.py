@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from starloom.model import NULL_TOKENS
 
 # White space as Python's str.isspace sees it: the Unicode White_Space set plus
-# the four information separators U+001C..U+001F. Spark's trim() only removes
-# ASCII spaces, so trimming goes through a regular expression over this class.
-# Written with \x{..} escapes, which Java and RE2 both read.
+# the four information separators U+001C..U+001F. Spark's one-argument trim()
+# only removes ASCII spaces, so trimming passes this whole set to trim().
+WHITESPACE_CHARS = "".join(chr(c) for c in range(0x3001) if chr(c).isspace())
+
+# The same set as a regular-expression class, with \x{..} escapes that Java
+# and RE2 both read (for SQL engines whose trim takes no character set).
 WHITESPACE_CLASS = (
     r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}"
     r"\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -29,9 +32,20 @@ def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens_to_null(c: str | Column, tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """NULL when the field is exactly one of the missing-value markers."""
-    c = col_of(c)
+    """NULL when the field is exactly one of the missing-value markers.
+
+    A column name is compiled from one SQL expression (one round trip to
+    the JVM instead of one per marker).
+    """
+    if isinstance(c, str):
+        name = "`" + c.replace("`", "``") + "`"
+        listed = ", ".join(_sql_string(t) for t in tokens)
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
     return F.when(c.isin(list(tokens)), F.lit(None).cast("string")).otherwise(c)
 
 
@@ -40,7 +54,7 @@ def strip_text(c: str | Column, default: str | None = None) -> Column:
     c = col_of(c)
     if default is not None:
         c = F.coalesce(c, F.lit(default))
-    return F.regexp_replace(c, TRIM_PATTERN, "")
+    return F.trim(c, F.lit(WHITESPACE_CHARS))
 
 
 def is_blank(c: str | Column) -> Column:

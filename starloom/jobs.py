@@ -32,7 +32,7 @@ from starloom.session import new_run_dir
 from starloom.sources.csv import export_csv, read_exported_csv
 from starloom.sources.jdbc import embedded_database_url, read_table_parallel, write_table
 from starloom.sources.reports import read_reports, save_report
-from starloom.sources.tables import TableStore, read_staged
+from starloom.sources.tables import TableStore, read_staged, staged_has_rows
 
 # The load date of the first build, and of the later customer extract.
 LOAD_DATE = dt.date(2026, 1, 1)
@@ -54,7 +54,10 @@ class Staged:
         key = f"rcl_{entity}"
         if key not in self._cache:
             cleaner = CLEANERS[entity]
-            self._cache[key] = cleaner.run(self.staging(cleaner.source.staging_table))
+            table = cleaner.source.staging_table
+            if not staged_has_rows(self.spark, self.folder, table):
+                raise ValueError(f"{cleaner.table}: empty input")
+            self._cache[key] = cleaner.run(self.staging(table), check_rows=False)
         return self._cache[key]
 
     def memo(self, key: str, make) -> DataFrame:

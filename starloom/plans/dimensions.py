@@ -20,11 +20,7 @@ from starloom.functions.numbers import clamp_count, exact_int
 from starloom.functions.text import blank_to_default, normalize_label, strip_text
 from starloom.model import UNKNOWN, UNKNOWN_STATE
 from starloom.operators.dedup import keep_first
-from starloom.operators.joins import bounded_broadcast
 
-# The category dictionary does not grow with the data; it is broadcast only
-# after checking it holds at most this many rows.
-DICTIONARY_BROADCAST_ROWS = 100_000
 
 
 def observed_dates(rcl_orders: DataFrame, rcl_order_items: DataFrame) -> DataFrame:
@@ -102,11 +98,13 @@ def product_rows(rcl_products: DataFrame, rcl_translation: DataFrame) -> DataFra
 
     The category matches the dictionary exactly ('unknown' matches a
     dictionary row named 'unknown'); a miss or a blank name gives 'unknown'.
-    The dictionary is unique per name, so the join never adds rows.
+    The dictionary is unique per name, so the join never adds rows. It is a
+    few dozen rows, so adaptive execution broadcasts it once its measured
+    size is known, with a shuffle join as the fallback.
     """
-    dictionary = bounded_broadcast(rcl_translation.select(
+    dictionary = rcl_translation.select(
         F.col("product_category_name").alias("_cat"),
-        F.col("product_category_name_english").alias("_en")), DICTIONARY_BROADCAST_ROWS)
+        F.col("product_category_name_english").alias("_en"))
     joined = rcl_products.join(dictionary, rcl_products["product_category_name"] == dictionary["_cat"], "left")
     return joined.select(
         strip_text("product_id").alias("natural_key"),

@@ -220,10 +220,15 @@ class Cleaner:
     def table(self) -> str:
         return self.source.reconciled_table
 
-    def run(self, stg: DataFrame) -> DataFrame:
-        """Validate the input's columns and rows, then build."""
+    def run(self, stg: DataFrame, check_rows: bool = True) -> DataFrame:
+        """Validate the input's columns and rows, then build.
+
+        ``check_rows=False`` skips the emptiness probe when the caller has
+        already made it on the cheaper, unshuffled scan.
+        """
         require_columns(stg, self.source.columns, self.table)
-        require_rows(stg, self.table)
+        if check_rows:
+            require_rows(stg, self.table)
         return self.build(stg)
 
 

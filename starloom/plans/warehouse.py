@@ -193,19 +193,18 @@ def reconcile_sources(spark: SparkSession, staging: Callable[[str], DataFrame],
 
 
 def stored_reconciled(store: TableStore) -> Reconciled:
-    """Read reconciled tables back from a store (one log read per table)."""
-    def read(entity: str) -> DataFrame:
-        df = store.read(f"rcl_{entity}")
-        if df is None:
-            raise ValueError(f"rcl_{entity} has not been stored")
-        return df
+    """Read reconciled tables back from a store (one read of its log)."""
+    current = store.current()
     cache: dict[str, DataFrame] = {}
 
-    def cached(entity: str) -> DataFrame:
+    def read(entity: str) -> DataFrame:
+        name = f"rcl_{entity}"
+        if not current.get(name):
+            raise ValueError(f"{name} has not been stored")
         if entity not in cache:
-            cache[entity] = read(entity)
+            cache[entity] = store.spark.read.parquet(*[f"{store.root}/{name}/{s}" for s in current[name]])
         return cache[entity]
-    return cached
+    return read
 
 
 def row_reconciliation(spark: SparkSession, staging: Callable[[str], DataFrame],

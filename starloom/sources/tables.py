@@ -24,16 +24,29 @@ from starloom.functions.text import null_tokens_to_null
 
 
 def read_staged(spark: SparkSession, folder: str, table: str,
-                columns: Sequence[str] | None = None) -> DataFrame:
+                columns: Sequence[str] | None = None, spread: bool = True) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with NULL markers turned into NULL.
 
     Only the requested columns are read (the projection reaches the scan).
+    With ``spread``, a table stored in fewer files than the cluster has
+    cores is redistributed round-robin, so the per-row parsing that follows
+    uses every core; a large table already arrives in many files and splits
+    and is left alone (no extra shuffle).
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
     cols = list(columns) if columns is not None else df.columns
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if len(df.inputFiles()) < cores:
+            df = df.repartition(cores)
     return df.select(*[null_tokens_to_null(c).alias(c) for c in cols])
 
 
+def staged_has_rows(spark: SparkSession, folder: str, table: str) -> bool:
+    """True when the staged table holds a row; reads one row of the raw scan."""
+    return not spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").isEmpty()
+
+
 class EmptyInputError(ValueError):
     """Raised when a write is asked to store no rows."""
 
@@ -117,7 +130,8 @@ class TableStore:
 
     def commit(self, changes: Mapping[str, Sequence[str]]) -> None:
         """Make new segment lists current for several tables at once."""
-        known = self.current_entries()
+        unknown = [t for t in changes if t not in self._schemas]
+        known = self.current_entries() if unknown else {}
         cid = uuid.uuid4().hex
         seq = time.time_ns()
         rows = []
