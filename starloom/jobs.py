@@ -494,8 +494,12 @@ def csv_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jdbc_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged products through an embedded database and back, in parallel reads."""
-    products = Staged(spark, folder).staging("stg_products")
+    """Staged products through an embedded database and back, in parallel reads.
+
+    The text goes through untouched (NULL markers stay text), so the read-back
+    rows equal the staged rows exactly.
+    """
+    products = spark.read.parquet(f"{folder.rstrip('/')}/stg_products.parquet")
     url = embedded_database_url(new_run_dir(spark, "jdbc").rsplit("/", 1)[-1])
     write_table(products, url, "stg_products", batch_size=5000)
     return read_table_parallel(spark, url, "stg_products", products.columns, partitions=4)
