@@ -47,8 +47,10 @@ class Staged:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
-    def staging(self, table: str) -> DataFrame:
-        return read_staged(self.spark, self.folder, table)
+    def staging(self, table: str, spread: bool = True) -> DataFrame:
+        """A staged table; ``spread=False`` for pure aggregations, which gain
+        nothing from redistributing a small input before aggregating it."""
+        return read_staged(self.spark, self.folder, table, spread=spread)
 
     def rcl(self, entity: str) -> DataFrame:
         key = f"rcl_{entity}"
@@ -154,7 +156,7 @@ def cleansing_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_staging(st: Staged) -> dict[str, DataFrame]:
-    return {t: st.staging(t) for t in ALL_STAGING}
+    return {t: st.staging(t, spread=False) for t in ALL_STAGING}
 
 
 def dq_null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,7 +172,8 @@ def dq_empty_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dq_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows repeating a business key, and exact copies, per staged table."""
     st = Staged(spark, folder)
-    return union_all([profile.duplicate_counts(st.staging(t), t, STAGING_KEYS[t]) for t in ALL_STAGING])
+    return union_all([profile.duplicate_counts(st.staging(t, spread=False), t, STAGING_KEYS[t])
+                      for t in ALL_STAGING])
 
 
 def approx_key_cardinality(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,17 +44,20 @@ def blank_counts(df: DataFrame, table: str) -> DataFrame:
 def approx_cardinality(df: DataFrame, table: str, rsd: float = 0.02) -> DataFrame:
     """table_name, column_name, rows, distinct_estimate (HyperLogLog++).
 
-    Partial sketches merge across tasks, so the cost is one pass with a few
-    kilobytes of state per column. A relative standard deviation of 2% keeps
-    almost every estimate within 5% of the exact count. The estimate is
-    capped at the row count.
+    The table is unpivoted to (column, value) and one sketch is kept per
+    column. Partial aggregation builds the sketches inside each task, so the
+    shuffle carries one small sketch per column per task, never the values.
+    A relative standard deviation of 2% keeps almost every estimate within
+    5% of the exact count; the estimate is capped at the row count.
     """
     cols = df.columns
-    wide = df.agg(F.count(F.lit(1)).alias("rows"),
-                  *[F.approx_count_distinct(c, rsd).alias(f"d{i}") for i, c in enumerate(cols)])
-    out = _long_form(wide, table, cols, "d", "distinct_estimate", keep=["rows"])
-    return out.select("table_name", "column_name", "rows",
-                      F.least("distinct_estimate", "rows").cast("bigint").alias("distinct_estimate"))
+    stack = ", ".join(f"'{c}', CAST(`{c}` AS STRING)" for c in cols)
+    long = df.select(F.expr(f"stack({len(cols)}, {stack}) AS (column_name, value)"))
+    sketches = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("value", rsd).alias("est"))
+    return sketches.select(
+        F.lit(table).alias("table_name"), "column_name", F.col("rows").cast("bigint").alias("rows"),
+        F.least("est", "rows").cast("bigint").alias("distinct_estimate"))
 
 
 def repeated_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
