@@ -175,20 +175,28 @@ def reconcile_sources(spark: SparkSession, staging: Callable[[str], DataFrame],
     ``staging`` maps a staging table name to its DataFrame. None selects all
     nine jobs, an empty list none; an unknown name raises before any work.
     Each job replaces its table only on success; failed and unselected
-    tables keep their contents. Returns job, table_name, status, rows.
+    tables keep their contents. The successful tables are published by one
+    commit record at the end. Returns job, table_name, status, rows.
     """
     jobs = resolve_selection(selection, list(CLEANERS))
     results = []
+    done: dict[str, list[str]] = {}
     for job in jobs:
         cleaner = CLEANERS[job]
         try:
-            stored = store.overwrite(cleaner.table, cleaner.run(staging(cleaner.source.staging_table)))
+            built = cleaner.run(staging(cleaner.source.staging_table))
+            seg, stored = store.write_segment(cleaner.table, built)
+            if stored == 0:
+                raise ValueError(f"{cleaner.table}: no rows to store")
+            done[cleaner.table] = [seg]
             results.append((job, cleaner.table, "COMPLETED", stored))
         except Exception as exc:
             log.error("reconcile %s failed: %s", job, exc)
             results.append((job, cleaner.table, "FAILED", None))
             if fail_fast:
                 break
+    if done:
+        store.commit(done)
     return spark.createDataFrame(results, RECONCILE_SCHEMA)
 
 
