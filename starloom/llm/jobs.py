@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import decontaminate as passages
 from starloom.llm.length_histogram import encoded_lengths, length_histogram
+from starloom.llm.near_dedup import near_duplicates
 from starloom.llm.token_files import read_token_files, write_token_files
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -52,3 +53,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ",").cast("binary"), 256).alias("items_sha256"),
         (hit > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near-duplicates at a similarity of 0.85, and whether it stays."""
+    return near_duplicates(table(spark, folder, "documents"), 85)
