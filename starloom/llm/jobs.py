@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.llm import decontaminate as passages
 from starloom.llm.length_histogram import encoded_lengths, length_histogram
 from starloom.llm.near_dedup import near_duplicates
+from starloom.llm.substring_dedup import find_repeats
 from starloom.llm.token_files import read_token_files, write_token_files
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -58,3 +59,9 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near-duplicates at a similarity of 0.85, and whether it stays."""
     return near_duplicates(table(spark, folder, "documents"), 85)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier one, and a digest of the rest."""
+    return find_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
