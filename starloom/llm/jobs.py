@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import decontaminate as passages
+from starloom.llm import quality
 from starloom.llm.length_histogram import encoded_lengths, length_histogram
 from starloom.llm.near_dedup import near_duplicates
 from starloom.llm.substring_dedup import find_repeats
@@ -65,3 +66,9 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the rest."""
     return find_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is good enough to keep."""
+    docs = table(spark, folder, "documents")
+    return quality.judge(docs, quality.fit_lines(docs, table(spark, folder, "labels")))
