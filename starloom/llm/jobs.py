@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import decontaminate as passages
 from starloom.llm import quality
+from starloom.llm.html_text import extract_text
 from starloom.llm.length_histogram import encoded_lengths, length_histogram
 from starloom.llm.near_dedup import near_duplicates
 from starloom.llm.substring_dedup import find_repeats
@@ -72,3 +73,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it is good enough to keep."""
     docs = table(spark, folder, "documents")
     return quality.judge(docs, quality.fit_lines(docs, table(spark, folder, "labels")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
