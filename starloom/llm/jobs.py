@@ -6,18 +6,23 @@ page, conversation or piece.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import decontaminate as passages
 from starloom.llm import quality
+from starloom.llm.chat import format_conversations, read_conversation, unescape
 from starloom.llm.html_text import extract_text
 from starloom.llm.length_histogram import encoded_lengths, length_histogram
 from starloom.llm.near_dedup import near_duplicates
 from starloom.llm.substring_dedup import find_repeats
 from starloom.llm.token_files import read_token_files, write_token_files
+from starloom.llm.warc import read_archives, write_archives
 
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -78,3 +83,32 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return extract_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every web page, then describe the records read back from the archives."""
+    return read_archives(write_archives(table(spark, folder, "pages"))).where("problem IS NULL") \
+        .select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def formatted_turns(turns: DataFrame) -> DataFrame:
+    """Format conversations, then describe the turns and masked text read back from the result."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                text = row["formatted"]
+                found = read_conversation(text)
+                learned = "".join(unescape(text[s["first"]:s["last"]]) for s in row["spans"])
+                rows.append((row["conv_id"], len(found), _sha256("".join(f"{r}\n{t}\n" for r, t in found)),
+                             len(learned), _sha256(learned), len(text)))
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], names)
+
+    kind = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+    names = [column.split()[0] for column in kind.split(", ")]
+    return format_conversations(turns).mapInArrow(read, kind)
+
+
+def _sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
