@@ -20,6 +20,7 @@ from starloom.llm.chat import format_conversations, read_conversation, unescape
 from starloom.llm.html_text import extract_text
 from starloom.llm.length_histogram import encoded_lengths, length_histogram
 from starloom.llm.near_dedup import near_duplicates
+from starloom.llm.packing import pack_documents
 from starloom.llm.substring_dedup import find_repeats
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.llm.warc import read_archives, write_archives
@@ -112,3 +113,9 @@ def formatted_turns(turns: DataFrame) -> DataFrame:
 
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens."""
+    return pack_documents(table(spark, folder, "documents"), tokenizer(BYTE_VOCABULARY), 0).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

@@ -21,6 +21,7 @@ one document. Other columns are kept by ``drop_repeats`` and ignored by ``find_r
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -173,3 +174,45 @@ def _cutter(window: int):
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
     return cut
+
+
+def drop_repeats(docs: DataFrame, window: int = 50, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents with their repeats cut out; those left without words go.
+
+    A text without repeats stays as it is. In the others the white space around the words
+    that stay is kept too, and a cut leaves one line break. A column ``n_chars`` is brought up to date.
+    """
+    own = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"),
+                      docs[f"`{id_col}`"].cast("long").alias("doc_id"), docs[f"`{text_col}`"].alias("text")) \
+        .withColumn("version", F.xxhash64("text"))
+    texts = own.select("doc_id", "version", "text")
+    joined = own.join(_repeated(texts, window), ["doc_id", "version"], "left").select("row", "spans")
+    names = docs.columns
+    position = names.index(text_col)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0)
+            texts = [_cut_text(text, spans, window) if spans else text.decode()
+                     for text, spans in zip(as_bytes(rows.field(position)), batch.column(1).to_pylist())]
+            columns = rows.flatten()
+            columns[position] = pa.array(texts, columns[position].type)
+            if "n_chars" in names:
+                at = names.index("n_chars")
+                columns[at] = pa.array([len(text) for text in texts]).cast(columns[at].type)
+            kept = pa.RecordBatch.from_arrays(columns, names)
+            yield kept.filter(pa.array([bool(text.strip()) for text in texts], pa.bool_()))
+
+    return joined.mapInArrow(cut, docs.schema)
+
+
+def _cut_text(text: bytes, spans: list[dict], window: int) -> str:
+    bounds = [match.span() for match in re.finditer(rb"[^\x20\x09-\x0D]+", text)]
+    gone = _covered(len(bounds), spans, window)
+    kept, at = [], 0
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+    for first, last in zip(edges[::2].tolist(), edges[1::2].tolist()):
+        kept.append(text[at:bounds[first][0]].rstrip())
+        at = bounds[last - 1][1]
+    kept.append(text[at:].lstrip() if at else text)
+    return b"\n".join(piece for piece in kept if piece.strip()).decode()
