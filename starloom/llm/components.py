@@ -21,13 +21,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     are left. Rounds grow with the logarithm of the graph; each is stored, so the plan stays
     short and a lost executor repeats one round at most.
     """
-    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                   .where("a > b").distinct(), "components")
+    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
     before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_lowest(both), "a").where("b > a") \
-            .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
+            .select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         small = large.join(_lowest(large), "a")
         links = stored(small.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
                                     .alias("a"), F.col("low").alias("b")).distinct(), "components")

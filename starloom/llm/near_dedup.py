@@ -84,11 +84,9 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tree, order, node in zip(*(c.to_pylist() for c in batch.columns)):
             shared = [(_common(order, other) if tree == its_tree else 0, other_node)
                       for its_tree, other, other_node in recent]
-            least = MIN_DEPTH
-            if len(shared) == NEIGHBOURS and shared[-1][0] >= MIN_DEPTH:
-                least = shared[0][0]  # a crowded region: as deep as the closest neighbour
-            for depth, other_node in shared[:2] if least > MIN_DEPTH else shared:
-                if depth >= least and node != other_node:
+            crowded = len(shared) == NEIGHBOURS and shared[-1][0] >= MIN_DEPTH
+            for depth, other_node in shared[:1] if crowded else shared:
+                if depth >= MIN_DEPTH and node != other_node:
                     left.append(max(node, other_node))
                     right.append(min(node, other_node))
             recent = [(tree, order, node), *recent[:NEIGHBOURS - 1]]
@@ -166,27 +164,36 @@ def _joined_groups(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent:
 
     Pairs that still lie in different components are confirmed next. Edited copies of
     one text may each be similar to that text alone, which a crowded region hides among
-    them; so a node is also tried with its candidates' hub, their neighbour with
-    the most links. This goes on until it finds no further link.
+    them; so a node is also tried with two hubs: of its candidate's neighbours and of its
+    candidate's component, the ones with the most links. This goes on until it finds no further link.
     """
-    parts = connected_components(links)
+    parts, left = connected_components(links), pairs.select("a", "b")
     part = lambda name: parts.select(F.col("node").alias(name), F.col("component").alias(f"{name}_part"))
     apart = lambda some: some.join(part("a"), "a", "left").join(part("b"), "b", "left") \
-        .where(F.coalesce("a_part", "a") != F.coalesce("b_part", "b")).select("a", "b")
-    turned = lambda some: some.select("a", "b").unionByName(some.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    fresh = stored(_confirmed(apart(pairs), sets, percent), "near_links")
+        .withColumn("a_part", F.coalesce("a_part", "a")).withColumn("b_part", F.coalesce("b_part", "b")) \
+        .where("a_part != b_part")
+    turned = lambda some: some.unionByName(some.select(F.col("b").alias("a"), F.col("a").alias("b"),
+                                                       F.col("b_part").alias("a_part"), F.col("a_part").alias("b_part")))
+    untried = True
     while True:
-        if not fresh.isEmpty():
-            links = links.unionByName(fresh)
-            parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                         .unionByName(fresh))
-        both = turned(links)
-        hubs = both.join(both.groupBy("b").agg(F.count("*").alias("links")), "b") \
-            .groupBy(F.col("a").alias("b")).agg(F.max_by("b", F.struct("links", "b")).alias("hub"))
-        tries = turned(apart(pairs)).join(hubs, "b").select("a", F.col("hub").alias("b")).distinct()
-        fresh = stored(_confirmed(apart(tries), sets, percent), "near_links")
+        left = stored(apart(left.select("a", "b")), "near_apart")
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        linked = stored(both.groupBy(F.col("b").alias("hub")).agg(F.count("*").alias("links")), "near_degrees")
+        most = F.max_by("hub", F.struct("links", "hub")).alias("hub")
+        near = both.withColumnRenamed("b", "hub").join(linked, "hub").groupBy(F.col("a").alias("b")).agg(most)
+        top = parts.join(linked, parts.node == linked.hub).groupBy(F.col("component").alias("b_part")).agg(most)
+        sides = turned(left)
+        tries = sides.join(near, "b").select("a", F.col("hub").alias("b")) \
+            .unionByName(sides.select("a", "b_part").distinct().join(top, "b_part").select("a", F.col("hub").alias("b")))
+        if untried:
+            tries = tries.unionByName(left.select("a", "b"))
+        fresh = stored(_confirmed(tries.distinct(), sets, percent), "near_links")
         if fresh.isEmpty():
             return parts
+        untried = False
+        links = links.unionByName(fresh)
+        parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                     .unionByName(fresh))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, *, id_col: str = "doc_id",
