@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from starloom.session import new_run_dir
 
-CACHE_ENTRIES = 300_000
+CACHE_ENTRIES = 800_000
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -102,35 +104,68 @@ class Encoder:
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
     BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
+    GROUP_CHARS = 1 << 20
+    WORDS_AT_ONCE = 500
 
     def __init__(self, tokenizer_file: str, space_starts_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.lead = " " if space_starts_word else ""
         # An added token's text may hold or end at a space; such vocabularies are not cut.
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = any(re.search(r"\s", text) for text in added)
         self.known: dict[str, bytes] = {}
-        self.heads = {} if self.lead else self.known
-
-    def encode(self, text: str) -> bytes:
-        if self.whole or not text:
-            return self._batch([text])[0]
-        words = self.CUT.split(text) if self.BESIDE_SPACE.search(text) else text.split(" ")
-        head, tail = words[:1], words[1:]
-        return self._joined(self.heads, "", head) + self._joined(self.known, self.lead, tail)
-
-    def _joined(self, known: dict[str, bytes], lead: str, words: list[str]) -> bytes:
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) >= CACHE_ENTRIES:
-                known.clear()
-            new = list({word for word in words if word not in known})
-            known.update(zip(new, self._batch([lead + word for word in new])))
-            return b"".join(map(known.__getitem__, words))
+        self.heads = {} if space_starts_word else self.known
+
+    def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text, in order; a null text has none."""
+        group, size = [], 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= self.GROUP_CHARS:
+                yield from self._group(group)
+                group, size = [], 0
+        yield from self._group(group)
+
+    def _group(self, texts: list[str]) -> Iterator[bytes]:
+        if self.whole:
+            yield from self._batch(texts)
+            return
+        split = [self.CUT.split(text) if self.BESIDE_SPACE.search(text) else text.split(" ") for text in texts]
+        firsts = [words.pop(0) for words in split]
+        heads, known = self.heads, self.known
+        new_heads = list(set(firsts).difference(heads))
+        heads.update(zip(new_heads, self._batch(new_heads)))
+        new = list(set().union(*split).difference(known))
+        known.update(self._words(new))
+        for first, words in zip(firsts, split):
+            yield heads[first] + b"".join(map(known.__getitem__, words))
+        # Common words come early; once the cache is full, later ones are not kept.
+        for cache, words in ((heads, new_heads), (known, new)):
+            if len(cache) > CACHE_ENTRIES:
+                for word in words:
+                    cache.pop(word, None)
 
     def _batch(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def _words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """The ids of words that follow a space, encoded many at a time and told apart by offset."""
+        odd = [word for word in words if word != word.strip()]
+        yield from zip(odd, self._batch([" " + word if self.heads is not self.known else word for word in odd]))
+        plain = [word for word in words if word == word.strip()]
+        for at in range(0, len(plain), self.WORDS_AT_ONCE):
+            some = plain[at:at + self.WORDS_AT_ONCE]
+            found = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
+            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
+            spaces = np.cumsum([0, *(len(word) + 1 for word in some)])
+            ids, bounds = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(starts, spaces)).tolist()
+            yield from ((word, ids[first:last]) for word, first, last in zip(some, bounds, bounds[1:]))
+
+
+@lru_cache(maxsize=2)
+def encoder(tokenizer_file: str, space_starts_word: bool) -> Encoder:
+    """One encoder per vocabulary and Python worker, whose known words serve later tasks too."""
+    return Encoder(tokenizer_file, space_starts_word)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import Encoder
+from starloom.llm.common import encoder
 
 BLOCK = 1024
 
@@ -26,9 +26,9 @@ def encoded_lengths(docs: DataFrame, tokenizer_file: str, *, space_starts_word:
     """One row per document: its number of token ids."""
 
     def lengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer_file, space_starts_word)
         for batch in batches:
-            sizes = [len(encoder.encode(text or "")) // 4 for text in batch.column(0).to_pylist()]
+            texts = encoder(tokenizer_file, space_starts_word).encode(batch.column(0).to_pylist())
+            sizes = [len(ids) // 4 for ids in texts]
             yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.int64())], ["n_tokens"])
 
     return docs.select(F.col(text_col).alias("text")).mapInArrow(lengths, "n_tokens long")

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import Encoder, stored
+from starloom.llm.common import encoder, stored
 
 BATCH_BYTES = 8 << 20
 PIECES = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -48,11 +48,12 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, size: int = 20
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, seen, part = Encoder(tokenizer_file, space_starts_word), Counter(), TaskContext.get().partitionId()
+        seen, part = Counter(), TaskContext.get().partitionId()
         rows, held = [], 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encoder.encode(text or "") + end
+            texts = encoder(tokenizer_file, space_starts_word).encode(batch.column(1).to_pylist())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
+                ids += end
                 for piece, (first, last) in enumerate(piece_bounds(len(ids) // 4, size)):
                     rows.append((doc_id, piece, first, last - first, part, seen[last - first],
                                  ids[4 * first:4 * last]))

@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import Encoder, stored
+from starloom.llm.common import encoder, stored
 from starloom.session import new_run_dir
 
 SEEK_TABLE = 0x184D2A5E
@@ -115,13 +115,14 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, *, spac
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
         system.create_dir(path, recursive=True)
-        encoder, writer, name = Encoder(tokenizer_file, space_starts_word), None, ""
+        writer, name = None, ""
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            texts = encoder(tokenizer_file, space_starts_word).encode(batch.column(1).to_pylist())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), texts):
                 if writer is None:
                     name = f"{uuid.uuid4().hex}.zst"
                     writer = TokenFileWriter(system.open_output_stream(f"{path}/{name}", compression=None))
-                writer.add(doc_id, encoder.encode(text or "") + end)
+                writer.add(doc_id, ids + end)
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pydict({"file": [name], "first_id": [writer.ids[0]],
