@@ -129,5 +129,5 @@ def fold_accents(c: str | Column) -> Column:
 
 
 def clean_city(c: str | Column, default: str = "unknown") -> Column:
-    """City names: default for NULL, trim, lower-case, fold accents."""
-    return fold_accents(normalize_label(c, default, "lower"))
+    """City names: fold accents, default for NULL, trim, lower-case."""
+    return normalize_label(fold_accents(c), default, "lower")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import ALL_STAGING, CUSTOMERS_NEXT, STAGING_KEYS, STAR_TABLES
@@ -27,7 +27,7 @@ from starloom.plans.rules import (DOMAIN_RULES, DQ_FACT_ORDER, DQ_RCL_ORDERS, EX
                                   RANGE_RULES, STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS)
 from starloom.plans.warehouse import build_warehouse as build_star
 from starloom.plans.warehouse import reconcile_sources as reconcile_job
-from starloom.plans.warehouse import row_reconciliation, stored_reconciled
+from starloom.plans.warehouse import failed_star, row_reconciliation, stored_reconciled
 from starloom.session import new_run_dir
 from starloom.sources.csv import export_csv, read_exported_csv
 from starloom.sources.jdbc import embedded_database_url, read_table_parallel, write_table
@@ -47,10 +47,9 @@ class Staged:
         self.folder = folder
         self._cache: dict[str, DataFrame] = {}
 
-    def staging(self, table: str, spread: bool = True) -> DataFrame:
-        """A staged table; ``spread=False`` for pure aggregations, which gain
-        nothing from redistributing a small input before aggregating it."""
-        return read_staged(self.spark, self.folder, table, spread=spread)
+    def staging(self, table: str) -> DataFrame:
+        """A staged table with NULL markers turned into NULL."""
+        return read_staged(self.spark, self.folder, table)
 
     def rcl(self, entity: str) -> DataFrame:
         key = f"rcl_{entity}"
@@ -111,39 +110,48 @@ class Staged:
 
 
 def rcl_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("customers")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_customers", Staged(spark, folder).rcl("customers"))
 
 
 def rcl_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("sellers")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_sellers", Staged(spark, folder).rcl("sellers"))
 
 
 def rcl_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("orders")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_orders", Staged(spark, folder).rcl("orders"))
 
 
 def rcl_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("order_items")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_order_items", Staged(spark, folder).rcl("order_items"))
 
 
 def rcl_order_payments(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("order_payments")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_order_payments", Staged(spark, folder).rcl("order_payments"))
 
 
 def rcl_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("order_reviews")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_order_reviews", Staged(spark, folder).rcl("order_reviews"))
 
 
 def rcl_products(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("products")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_products", Staged(spark, folder).rcl("products"))
 
 
 def rcl_product_category_translation(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("product_category_translation")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_product_category_translation", Staged(spark, folder).rcl("product_category_translation"))
 
 
 def rcl_geolocation(spark: SparkSession, folder: str) -> DataFrame:
-    return Staged(spark, folder).rcl("geolocation")
+    """The cleaned table, stored and read back."""
+    return _stored(spark, "rcl_geolocation", Staged(spark, folder).rcl("geolocation"))
 
 
 def cleansing_counters(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,7 +164,7 @@ def cleansing_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_staging(st: Staged) -> dict[str, DataFrame]:
-    return {t: st.staging(t, spread=False) for t in ALL_STAGING}
+    return {t: st.staging(t) for t in ALL_STAGING}
 
 
 def dq_null_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -172,7 +180,7 @@ def dq_empty_counts(spark: SparkSession, folder: str) -> DataFrame:
 def dq_duplicate_count(spark: SparkSession, folder: str) -> DataFrame:
     """Rows repeating a business key, and exact copies, per staged table."""
     st = Staged(spark, folder)
-    return union_all([profile.duplicate_counts(st.staging(t, spread=False), t, STAGING_KEYS[t])
+    return union_all([profile.duplicate_counts(st.staging(t), t, STAGING_KEYS[t])
                       for t in ALL_STAGING])
 
 
@@ -329,7 +337,16 @@ def dim_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_sale_item(spark: SparkSession, folder: str) -> DataFrame:
     """Item fact with resolved keys; a missing mandatory key fails before storing."""
-    return _stored(spark, "fact_sale_item", Staged(spark, folder).fact_sale_item())
+    st = Staged(spark, folder)
+    gaps = Observation("item_key_gaps")
+    fact = facts.resolve_fact_keys(st.fact_prepared(), st.dim("dim_product"), st.dim("dim_customer"),
+                                   st.dim("dim_seller"), st.dim("dim_payment"), st.dim("dim_date"))
+    _, store = run_store(spark, "fact_sale_item")
+    segment, rows = store.write_segment("fact_sale_item", fact.observe(gaps, *facts.mandatory_key_gaps()))
+    if rows:
+        facts.require_no_gaps(gaps.get)
+    store.commit({"fact_sale_item": [segment]})
+    return store.read("fact_sale_item")
 
 
 def fact_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -370,7 +387,7 @@ def _dim_report(spark: SparkSession, folder: str, table: str) -> DataFrame:
         "dim_payment": lambda: st.rcl("order_payments").select("payment_type", "payment_installments"),
     }
     suite = STAR_SUITES[table]
-    report = dq_report(suite, sources[table](), dims.dim_rows(stored), stored)
+    report = dq_report(suite, sources[table](), dims.dim_rows(st.dim(table)), stored)
     save_report(report, f"{run}/reports", suite.job_name)
     return read_reports(spark, f"{run}/reports").drop("file_name")
 
@@ -430,10 +447,10 @@ def warehouse_run(spark: SparkSession, folder: str, load_date: dt.date = LOAD_DA
     instead of recomputing it.
     """
     run, store = run_store(spark, "warehouse")
-    status = reconcile_job(spark, Staged(spark, folder).staging, store)
-    failed = status.where(F.col("status") != "COMPLETED").count()
-    if failed:
-        raise RuntimeError(f"reconcile failed for {failed} job(s); star not built")
+    needed = [job for job in CLEANERS if job != "geolocation"]  # the star holds no coordinates
+    status = reconcile_job(spark, Staged(spark, folder).staging, store, needed)
+    if not status.where(F.col("status") != "COMPLETED").isEmpty():
+        return failed_star(spark), run
     result = build_star(spark, stored_reconciled(store), store, load_date, f"{run}/reports")
     return result, run
 

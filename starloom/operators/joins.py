@@ -1,4 +1,4 @@
-"""Join helpers: size-checked broadcast, key lookups, referential audits."""
+"""Join helpers: key lookups and referential audits."""
 
 from __future__ import annotations
 
@@ -7,38 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side is broadcast only when it holds at most this many rows.
-# Above it the join stays a shuffle join (AQE may still convert it at run
-# time from measured sizes, within spark.sql.autoBroadcastJoinThreshold).
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it is small enough."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def lookup_key(fact: DataFrame, dim: DataFrame, fact_cols: Sequence[str],
-               dim_cols: Sequence[str], key_col: str, out: str,
-               max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+               dim_cols: Sequence[str], key_col: str, out: str) -> DataFrame:
     """Left-join a two-column key map: fact columns equal to dimension columns.
 
     The map must be unique on ``dim_cols`` (dimension keys are), so the
-    fact's row count never changes. A miss gives a NULL key. The map is
-    broadcast when it provably has at most ``max_broadcast_rows`` rows; with
-    None the choice is left to adaptive execution, which broadcasts only a
-    side whose measured size is under its threshold.
+    fact's row count never changes. A miss gives a NULL key. Adaptive execution
+    broadcasts the map where its measured size allows.
     """
     alias = [f"_lk_{i}" for i in range(len(dim_cols))]
     key_map = dim.select(*[F.col(d).alias(a) for d, a in zip(dim_cols, alias)],
                          F.col(key_col).alias(out))
-    if max_broadcast_rows is not None:
-        key_map = bounded_broadcast(key_map, max_broadcast_rows)
     cond = None
     for f, a in zip(fact_cols, alias):
         eq = fact[f] == key_map[a]

@@ -11,6 +11,8 @@ not have to.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,6 +110,10 @@ def fact_prepared(source: DataFrame) -> DataFrame:
     return keep_first(rows, ["natural_key"], others).select(*PREPARED_COLUMNS)
 
 
+class UnresolvedKeys(RuntimeError):
+    """Items of the fact lack a mandatory dimension key."""
+
+
 DATE_ROLES = {
     "purchase_date": "purchase_date_key",
     "shipping_limit_date": "shipping_limit_date_key",
@@ -123,29 +129,24 @@ FACT_COLUMNS = (
 
 
 def resolve_fact_keys(prepared: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
-                      dim_seller: DataFrame, dim_payment: DataFrame, dim_date: DataFrame,
-                      max_broadcast_rows: int | None = None) -> DataFrame:
+                      dim_seller: DataFrame, dim_payment: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Swap business keys for surrogate keys; a miss leaves a NULL key.
 
-    Customer and seller resolve against current rows only. Broadcasts follow
-    ``max_broadcast_rows`` (a checked row bound); with None, Spark's
-    adaptive execution decides from measured sizes.
+    Customer and seller resolve against current rows only.
     """
     def current(d: DataFrame) -> DataFrame:
         return d.where(F.col("is_current"))
 
     fact = lookup_key(prepared, dim_product, ["product_natural_key"], ["natural_key"],
-                      "surrogate_key", "product_key", max_broadcast_rows)
+                      "surrogate_key", "product_key")
     fact = lookup_key(fact, current(dim_customer), ["customer_natural_key"], ["natural_key"],
-                      "surrogate_key", "customer_key", max_broadcast_rows)
+                      "surrogate_key", "customer_key")
     fact = lookup_key(fact, current(dim_seller), ["seller_natural_key"], ["natural_key"],
-                      "surrogate_key", "seller_key", max_broadcast_rows)
+                      "surrogate_key", "seller_key")
     fact = lookup_key(fact, dim_payment, ["payment_type", "payment_installments"],
-                      ["payment_type", "payment_installments"], "surrogate_key", "payment_key",
-                      max_broadcast_rows)
+                      ["payment_type", "payment_installments"], "surrogate_key", "payment_key")
     for role, key in DATE_ROLES.items():
-        fact = lookup_key(fact, dim_date, [role], ["full_date"], "surrogate_key", key,
-                          max_broadcast_rows)
+        fact = lookup_key(fact, dim_date, [role], ["full_date"], "surrogate_key", key)
     return fact.select(surrogate_key("fact_sale_item", F.col("natural_key")).alias("surrogate_key"),
                        *FACT_COLUMNS[1:])
 
@@ -153,18 +154,15 @@ def resolve_fact_keys(prepared: DataFrame, dim_product: DataFrame, dim_customer:
 def guard_mandatory_keys(fact: DataFrame) -> DataFrame:
     """Fail the job at the first row missing a mandatory key (a lazy check).
 
-    The check rides on the first mandatory key column, so it runs wherever
-    that column is computed, without an extra pass.
+    The check is a filter, so it runs whichever columns are read later.
     """
     bad = F.lit(False)
     for k in MANDATORY_KEYS:
         bad = bad | F.col(k).isNull()
     missing = F.concat_ws(",", *[F.when(F.col(k).isNull(), F.lit(k)) for k in MANDATORY_KEYS])
-    checked = F.when(bad, F.raise_error(F.concat(
+    return fact.where(F.when(bad, F.raise_error(F.concat(
         F.lit("fact_sale_item: unresolved mandatory keys "), missing,
-        F.lit(" for "), F.col("natural_key")))).otherwise(F.col(MANDATORY_KEYS[0]))
-    first = MANDATORY_KEYS[0]
-    return fact.select(*[checked.alias(c) if c == first else F.col(c) for c in fact.columns])
+        F.lit(" for "), F.col("natural_key"))).cast("boolean")).otherwise(F.lit(True)))
 
 
 def mandatory_key_gaps() -> list[Column]:
@@ -172,12 +170,18 @@ def mandatory_key_gaps() -> list[Column]:
     return [F.count_if(F.col(k).isNull()).alias(k) for k in MANDATORY_KEYS]
 
 
+def require_no_gaps(gaps: Mapping[str, int]) -> None:
+    """Raise with the counts when rows lack a mandatory key."""
+    missing = {k: int(v) for k, v in gaps.items() if v}
+    if missing:
+        raise UnresolvedKeys(f"fact_sale_item: unresolved mandatory keys {missing}")
+
+
 def fact_sale_item(prepared: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
-                   dim_seller: DataFrame, dim_payment: DataFrame, dim_date: DataFrame,
-                   max_broadcast_rows: int | None = None) -> DataFrame:
+                   dim_seller: DataFrame, dim_payment: DataFrame, dim_date: DataFrame) -> DataFrame:
     """The item fact with all eight keys resolved and the mandatory four enforced."""
     fact = resolve_fact_keys(prepared, dim_product, dim_customer, dim_seller, dim_payment,
-                             dim_date, max_broadcast_rows)
+                             dim_date)
     return guard_mandatory_keys(fact)
 
 

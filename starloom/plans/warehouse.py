@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.model import STAR_TABLES
-from starloom.operators.constraints import check_columns, check_unique
-from starloom.operators.joins import DEFAULT_BROADCAST_ROWS, orphan_counts
+from starloom.operators.constraints import check_columns, check_predicate, check_unique
+from starloom.operators.joins import orphan_counts
 from starloom.operators.profile import union_all
 from starloom.operators.quality import QualitySuite, dq_report
 from starloom.plans import dimensions as dims
@@ -78,18 +78,18 @@ def fact_inputs(rcl: Reconciled) -> tuple[DataFrame, DataFrame]:
     return source, facts.fact_prepared(source)
 
 
-def report_sides(rcl: Reconciled, stored: Mapping[str, DataFrame],
+def report_sides(rcl: Reconciled, built: Mapping[str, DataFrame],
                  fact_src: DataFrame, fact_prep: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(source, transformed) inputs of each star table's quality report."""
+    """(source, transformed as built) inputs of each star table's quality report."""
     return {
         "dim_date": (dims.observed_dates(rcl("orders"), rcl("order_items")),
-                     dims.dim_rows(stored["dim_date"])),
-        "dim_customer": (rcl("customers"), dims.dim_rows(stored["dim_customer"])),
-        "dim_seller": (rcl("sellers"), dims.dim_rows(stored["dim_seller"])),
+                     dims.dim_rows(built["dim_date"])),
+        "dim_customer": (rcl("customers"), dims.dim_rows(built["dim_customer"])),
+        "dim_seller": (rcl("sellers"), dims.dim_rows(built["dim_seller"])),
         "dim_product": (dims.product_rows(rcl("products"), rcl("product_category_translation")),
-                        dims.dim_rows(stored["dim_product"])),
+                        dims.dim_rows(built["dim_product"])),
         "dim_payment": (rcl("order_payments").select("payment_type", "payment_installments"),
-                        dims.dim_rows(stored["dim_payment"])),
+                        dims.dim_rows(built["dim_payment"])),
         "fact_sale_item": (fact_src, fact_prep),
     }
 
@@ -104,6 +104,10 @@ def audit_star(stored: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(check_unique(stored[table], table, keys, where, current_only)
                      .select("table_name", F.concat(F.lit("unique:"), "key_columns").alias("check"),
                              "violations"))
+    valid_interval = F.expr("valid_to IS NULL OR valid_to >= valid_from")
+    for table in ("dim_customer", "dim_seller"):
+        parts.append(check_predicate(stored[table], table, "valid_interval", valid_interval)
+                     .select("table_name", F.col("rule_name").alias("check"), "violations"))
     fact = stored["fact_sale_item"]
     for col, dim, key in FACT_FOREIGN_KEYS:
         parts.append(orphan_counts(fact, col, stored[dim], key).select(
@@ -113,7 +117,7 @@ def audit_star(stored: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, rcl: Reconciled, store: TableStore, load_date: dt.date,
-                    reports_dir: str, max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                    reports_dir: str,
                     suites: Mapping[str, QualitySuite] = STAR_SUITES) -> DataFrame:
     """Build, audit and publish the star; one status row per table.
 
@@ -123,20 +127,19 @@ def build_warehouse(spark: SparkSession, rcl: Reconciled, store: TableStore, loa
     segments: dict[str, str] = {}
     rows: dict[str, int] = {}
     try:
-        for name, df in build_dimensions(rcl, load_date).items():
+        built = build_dimensions(rcl, load_date)
+        for name, df in built.items():
             segments[name], rows[name] = store.write_segment(name, df)
         stored = {n: spark.read.parquet(f"{store.root}/{n}/{s}") for n, s in segments.items()}
 
         fact_src, fact_prep = fact_inputs(rcl)
         fact = facts.resolve_fact_keys(fact_prep, stored["dim_product"], stored["dim_customer"],
                                        stored["dim_seller"], stored["dim_payment"],
-                                       stored["dim_date"], max_broadcast_rows)
+                                       stored["dim_date"])
         gaps = Observation("mandatory_key_gaps")
         segments["fact_sale_item"], rows["fact_sale_item"] = store.write_segment(
             "fact_sale_item", fact.observe(gaps, *facts.mandatory_key_gaps()))
-        missing = {k: int(v) for k, v in gaps.get.items() if v}
-        if missing:
-            raise PublishBlocked(f"fact_sale_item: unresolved mandatory keys {missing}")
+        facts.require_no_gaps(gaps.get)
         stored["fact_sale_item"] = spark.read.parquet(
             f"{store.root}/fact_sale_item/{segments['fact_sale_item']}")
 
@@ -146,7 +149,7 @@ def build_warehouse(spark: SparkSession, rcl: Reconciled, store: TableStore, loa
                 f"{r['table_name']} {r['check']}={r['violations']}" for r in failed))
 
         statuses: dict[str, str] = {}
-        for name, (source, transformed) in report_sides(rcl, stored, fact_src, fact_prep).items():
+        for name, (source, transformed) in report_sides(rcl, built, fact_src, fact_prep).items():
             report = dq_report(suites[name], source, transformed, stored[name])
             statuses[name] = save_report(report, reports_dir, suites[name].job_name)
 
@@ -154,10 +157,15 @@ def build_warehouse(spark: SparkSession, rcl: Reconciled, store: TableStore, loa
         result = [(n, rows[n], "COMPLETED", statuses[n]) for n in STAR_TABLES]
     except Exception as exc:
         log.error("build_warehouse failed, nothing published: %s", exc)
-        result = [(n, None, "FAILED", None) for n in STAR_TABLES]
+        return failed_star(spark)
     return spark.createDataFrame(result, STATUS_SCHEMA)
 
 
+def failed_star(spark: SparkSession) -> DataFrame:
+    """The status rows of a build that published nothing."""
+    return spark.createDataFrame([(n, None, "FAILED", None) for n in STAR_TABLES], STATUS_SCHEMA)
+
+
 # ------------------------------------------------------------ reconcile job
 
 RECONCILE_SCHEMA = T.StructType([

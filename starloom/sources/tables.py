@@ -24,21 +24,13 @@ from starloom.functions.text import null_tokens_to_null
 
 
 def read_staged(spark: SparkSession, folder: str, table: str,
-                columns: Sequence[str] | None = None, spread: bool = True) -> DataFrame:
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Read ``<folder>/<table>.parquet`` with NULL markers turned into NULL.
 
     Only the requested columns are read (the projection reaches the scan).
-    With ``spread``, a table stored in fewer files than the cluster has
-    cores is redistributed round-robin, so the per-row parsing that follows
-    uses every core; a large table already arrives in many files and splits
-    and is left alone (no extra shuffle).
     """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
     cols = list(columns) if columns is not None else df.columns
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if len(df.inputFiles()) < cores:
-            df = df.repartition(cores)
     return df.select(*[null_tokens_to_null(c).alias(c) for c in cols])
 
 
@@ -89,7 +81,9 @@ class TableStore:
                 F.max_by(F.struct("segments", "schema"), F.struct("seq", "commit_id")).alias("e"))
             return {r["table"]: (list(r["e"]["segments"] or []), r["e"]["schema"])
                     for r in newest.collect()}
-        except AnalysisException:
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
 
     def current(self) -> dict[str, list[str]]:

@@ -1,8 +1,9 @@
 """Exactly-once, restartable ingestion of arriving CSV files.
 
-A source folder is read with Structured Streaming's file source and written
-to a Parquet sink under a checkpoint. The sink's commit log and the
-checkpoint advance together, so after any sequence of runs, stops and
+Structured Streaming's file source lists a folder's new files under a
+checkpoint, and each batch of them is written to a Parquet folder named
+after the batch. A batch that was interrupted is repeated with the same files
+and replaces its folder, so after any sequence of runs, stops and
 restarts every record of every arrived file is staged exactly once, and a
 committed file is never read again. Each run takes the files not yet
 committed and stops when none remain (``availableNow``).
@@ -18,11 +19,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.functions.text import null_tokens_to_null
+from starloom.operators.profile import union_all
+from starloom.sources.csv import csv_reader, scan_csv
 from starloom.sources.tables import TableStore
 
 
@@ -36,20 +38,29 @@ class StreamSource:
     multiline: bool = True
 
 
-def _stream(spark: SparkSession, src: StreamSource) -> DataFrame:
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in src.columns])
-    raw = (spark.readStream.schema(schema).option("header", True)
-           .option("enforceSchema", False).option("multiLine", src.multiline)
-           .option("quote", '"').option("escape", '"').option("encoding", "UTF-8")
-           .csv(src.folder))
-    return raw.select(*[null_tokens_to_null(c).alias(c) for c in src.columns],
-                      F.col("_metadata.file_name").alias("source_file"))
+FILES = "path string, modificationTime timestamp, length long, content binary"
+
+
+def _land(src: StreamSource, files: DataFrame, folder: str) -> None:
+    """Write the records of some files to ``folder``, replacing what an interrupted run left there.
+
+    Columns are found by header name, so files are read together only where their headers agree.
+    """
+    spark = files.sparkSession
+    layouts: dict[tuple[str, ...], list[str]] = {}
+    for row in files.select("path").collect():
+        layouts.setdefault(tuple(csv_reader(spark, src.multiline).csv(row.path).columns), []).append(row.path)
+    if layouts:
+        union_all([scan_csv(spark, paths, src.columns, src.multiline, with_file=True)
+                   for paths in layouts.values()]).write.mode("overwrite").parquet(folder)
 
 
 def run_once(spark: SparkSession, src: StreamSource, output: str, checkpoint: str) -> None:
-    """Stage every file not yet committed, then stop."""
-    query = (_stream(spark, src).writeStream.format("parquet")
-             .option("path", output).option("checkpointLocation", checkpoint)
+    """Stage every file not yet committed, however old it is, then stop."""
+    arrived = spark.readStream.format("binaryFile").schema(FILES).option("maxFileAge", "36500d") \
+        .load(src.folder).select("path")
+    query = (arrived.writeStream.option("checkpointLocation", checkpoint)
+             .foreachBatch(lambda files, batch: _land(src, files, f"{output}/batch={batch}"))
              .trigger(availableNow=True).queryName(f"ingest_{src.name}_{uuid.uuid4().hex[:8]}")
              .start())
     query.awaitTermination()
@@ -115,7 +126,9 @@ def staged_rows(spark: SparkSession, src: StreamSource, state: IngestState) -> D
         return spark.createDataFrame([], schema)
     _, output = loc
     try:
-        return spark.read.schema(schema).parquet(output)
-    except Exception:
-        return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(output).select(*schema.names)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)  # no file has arrived yet
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,3 +88,19 @@ def test_ingest_exactly_once_across_reruns_and_reload(spark):
     with pytest.raises(ValueError):
         reload_source(spark, {"orders": src}, "unknown", state)
     assert reloaded.where(F.col("order_id") == "o2").count() == 1
+
+
+def test_old_and_reordered_files_land_once(spark, tmp_path):
+    arrivals = tmp_path / "late"
+    arrivals.mkdir()
+    (arrivals / "new.csv").write_text("a,b\n1,2\n")
+    src = StreamSource("late", str(arrivals), ["a", "b"])
+    state = IngestState(TableStore(spark, str(tmp_path / "late_store"), fresh=True))
+    assert resumable_ingest(spark, src, state).count() == 1
+    old = arrivals / "old.csv"
+    old.write_text("extra,b,a\nx,4,3\n")
+    month_ago = time.time() - 30 * 86400
+    os.utime(old, (month_ago, month_ago))
+    for _ in range(2):
+        rows = resumable_ingest(spark, src, state).collect()
+        assert sorted((r.a, r.b, r.source_file) for r in rows) == [("1", "2", "new.csv"), ("3", "4", "old.csv")]
