@@ -24,6 +24,8 @@ class LineField:
 
     def decode(self, features: np.ndarray) -> np.ndarray:
         """The most likely label of every line."""
+        if not self.weights.size:
+            return np.ones(len(features), int)
         scores = (features @ self.weights).tolist()
         (stay0, to1), (to0, stay1) = self.moves.tolist()
         back = []
@@ -47,9 +49,9 @@ def fit(texts: list[np.ndarray], labels: list[int], rounds: int = 80, rate: floa
     The texts are padded to one array, so a step along the lines handles all texts at once.
     With a label missing among the texts nothing can be told apart: every line is content.
     """
-    width = texts[0].shape[1] if texts else 1
     if len(set(labels)) < 2:
-        return LineField(np.tile([0.0, 1.0], (width, 1)) * (np.arange(width) == 0)[:, None], np.zeros((2, 2)))
+        return LineField(np.zeros((0, 2)), np.zeros((2, 2)))
+    width = texts[0].shape[1]
     order = np.argsort([-len(t) for t in texts], kind="stable")
     texts, gold = [texts[i] for i in order], np.array(labels)[order]
     sizes = np.array([len(t) for t in texts])

@@ -158,8 +158,15 @@ def parse_headers(data: bytes) -> tuple[dict[str, str], int]:
     end = data.find(b"\r\n\r\n")
     if not data.startswith(b"WARC/1.") or end < 0:
         raise Damaged("no complete record header")
-    pairs = (line.partition(":") for line in data[:end].decode("utf-8", "replace").split("\r\n")[1:])
-    return {name.strip().lower(): value.strip() for name, _, value in pairs}, end + 4
+    headers: dict[str, str] = {}
+    for line in data[:end].decode("utf-8", "replace").split("\r\n")[1:]:
+        name, colon, value = line.partition(":")
+        name = name.strip().lower()
+        # Only this field may come twice; any other sign of a second header means the first was cut off.
+        if not colon or name in headers and name != "warc-concurrent-to":
+            raise Damaged("the record header is broken")
+        headers[name] = value.strip()
+    return headers, end + 4
 
 
 def length_of(headers: dict[str, str]) -> int:
