@@ -137,10 +137,14 @@ class Encoder:
         heads, known = self.heads, self.known
         new_heads = list(set(firsts).difference(heads))
         heads.update(zip(new_heads, self._batch(new_heads)))
-        new = list(set().union(*split).difference(known))
+        found = [list(map(known.get, words)) for words in split]
+        gaps = [[at for at, ids in enumerate(own) if ids is None] if None in own else () for own in found]
+        new = list({words[at] for words, missing in zip(split, gaps) for at in missing})
         known.update(self._words(new))
-        for first, words in zip(firsts, split):
-            yield heads[first] + b"".join(map(known.__getitem__, words))
+        for first, words, own, missing in zip(firsts, split, found, gaps):
+            for at in missing:
+                own[at] = known[words[at]]
+            yield heads[first] + b"".join(own)
         # Common words come early; once the cache is full, later ones are not kept.
         for cache, words in ((heads, new_heads), (known, new)):
             if len(cache) > CACHE_ENTRIES:
