@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -103,9 +104,8 @@ class Encoder:
     """
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
-    BESIDE_SPACE = re.compile(r"\s | \s|^ | $")
+    BESIDE_SPACE = re.compile(r" (?:(?=\s|\Z)|(?<=\s )|(?<=\A ))")
     GROUP_CHARS = 1 << 20
-    WORDS_AT_ONCE = 500
 
     def __init__(self, tokenizer_file: str, space_starts_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -116,6 +116,7 @@ class Encoder:
         self.whole = any(re.search(r"\s", text) for text in added)
         self.known: dict[str, bytes] = {}
         self.heads = {} if space_starts_word else self.known
+        self.before = " " if space_starts_word else ""
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; a null text has none."""
@@ -140,7 +141,7 @@ class Encoder:
         found = [list(map(known.get, words)) for words in split]
         gaps = [[at for at, ids in enumerate(own) if ids is None] if None in own else () for own in found]
         new = list({words[at] for words, missing in zip(split, gaps) for at in missing})
-        known.update(self._words(new))
+        known.update(zip(new, self._batch([self.before + word for word in new])))
         for first, words, own, missing in zip(firsts, split, found, gaps):
             for at in missing:
                 own[at] = known[words[at]]
@@ -152,21 +153,8 @@ class Encoder:
                     cache.pop(word, None)
 
     def _batch(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """The ids of words that follow a space, encoded many at a time and told apart by offset."""
-        odd = [word for word in words if word != word.strip()]
-        yield from zip(odd, self._batch([" " + word if self.heads is not self.known else word for word in odd]))
-        plain = [word for word in words if word == word.strip()]
-        for at in range(0, len(plain), self.WORDS_AT_ONCE):
-            some = plain[at:at + self.WORDS_AT_ONCE]
-            found = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
-            starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(found))
-            spaces = np.cumsum([0, *(len(word) + 1 for word in some)])
-            ids, bounds = np.array(found.ids, "<u4").tobytes(), (4 * np.searchsorted(starts, spaces)).tolist()
-            yield from ((word, ids[first:last]) for word, first, last in zip(some, bounds, bounds[1:]))
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
 
 @lru_cache(maxsize=2)
