@@ -21,7 +21,7 @@ from starloom.operators.profile import union_all
 from starloom.operators.quality import dq_report, scorecard
 from starloom.operators.rules import count_rules, domain_violation, extra_metrics, range_violation
 from starloom.plans import dimensions as dims
-from starloom.plans import facts, history
+from starloom.plans import facts, history, sales
 from starloom.plans.reconcile import CLEANERS, cleansing_counters as counters_of
 from starloom.plans.rules import (DOMAIN_RULES, DQ_FACT_ORDER, DQ_RCL_ORDERS, EXTRA_ORDER_METRICS,
                                   RANGE_RULES, STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS)
@@ -37,6 +37,9 @@ from starloom.sources.tables import TableStore, read_staged, staged_has_rows
 # The load date of the first build, and of the later customer extract.
 LOAD_DATE = dt.date(2026, 1, 1)
 NEXT_LOAD_DATE = dt.date(2026, 2, 1)
+# Load dates within the sales period, for reports on what was valid at a purchase.
+FIRST_VERSION_DATE = dt.date(2022, 1, 1)
+SECOND_VERSION_DATE = dt.date(2024, 1, 1)
 
 
 class Staged:
@@ -548,3 +551,52 @@ def upsert_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CUSTOMER_ATTRIBUTES = ("customer_region", "customer_city", "customer_state")
+
+
+# ------------------------------------------------------------ sales reports
+
+
+def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """How fast and how punctually each seller delivers, and how buyers rate it."""
+    return sales.seller_delivery_performance(fact_sale_item(spark, folder), dim_seller(spark, folder),
+                                             dim_date(spark, folder))
+
+
+def customer_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """One-time against repeat buyers by region and year."""
+    return sales.customer_repeat_purchases(fact_sale_item(spark, folder), dim_customer(spark, folder),
+                                           dim_date(spark, folder))
+
+
+def category_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales by product category."""
+    return sales.category_sales_monthly(fact_sale_item(spark, folder), dim_product(spark, folder),
+                                        dim_date(spark, folder))
+
+
+def payment_mix_by_installments(spark: SparkSession, folder: str) -> DataFrame:
+    """How orders are paid: by type and number of installments."""
+    return sales.payment_mix_by_installments(Staged(spark, folder).rcl("order_payments"))
+
+
+def geolocation_zip_centroids(spark: SparkSession, folder: str) -> DataFrame:
+    """One map point per zip prefix."""
+    return sales.geolocation_zip_centroids(rcl_geolocation(spark, folder))
+
+
+def fact_as_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold items with the buyer's region, state and city at the time of purchase."""
+    first = Staged(spark, folder).dim("dim_customer", FIRST_VERSION_DATE)
+    later = snapshot_customers(spark, folder, SECOND_VERSION_DATE).select("natural_key", *sales.PLACE)
+    versions = history.scd2_merge(first, later, sales.PLACE, SECOND_VERSION_DATE, "dim_customer")
+    return sales.fact_as_of_purchase(fact_sale_item(spark, folder), dim_customer(spark, folder),
+                                     dim_date(spark, folder), versions)
+
+
+def rejected_sale_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Order items that the item fact leaves out, stored with their reasons."""
+    st = Staged(spark, folder)
+    found = sales.rejected_sale_items(rcl_order_items(spark, folder), st.rcl("orders"), st.rcl("customers"))
+    path = f"{new_run_dir(spark, 'rejected_sale_items')}/rejected_sale_items"
+    found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
