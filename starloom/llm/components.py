@@ -13,6 +13,14 @@ def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low"))
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node is either a centre or linked with exactly one centre."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("outer")) \
+        .unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("outer")))
+    return ends.groupBy("node").agg(F.sum("outer").alias("centres"), F.min("outer").alias("outer")) \
+        .where("centres > 1 OR centres = 1 AND outer = 0").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); a component is named by its smallest node.
 
@@ -22,7 +30,6 @@ def connected_components(links: DataFrame) -> DataFrame:
     short and a lost executor repeats one round at most.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
-    before = None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = both.join(_lowest(both), "a").where("b > a") \
@@ -30,8 +37,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = large.join(_lowest(large), "a")
         links = stored(small.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
                                     .alias("a"), F.col("low").alias("b")).distinct(), "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        if _are_stars(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")) \
                 .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()
-        before = now
