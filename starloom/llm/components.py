@@ -15,10 +15,11 @@ def _lowest(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node is either a centre or linked with exactly one centre."""
-    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("outer")) \
-        .unionByName(links.select(F.col("b").alias("node"), F.lit(0).alias("outer")))
-    return ends.groupBy("node").agg(F.sum("outer").alias("centres"), F.min("outer").alias("outer")) \
-        .where("centres > 1 OR centres = 1 AND outer = 0").isEmpty()
+    ends = links.select(F.col("a").alias("node"), F.col("b").alias("centre")) \
+        .unionByName(links.select(F.col("b").alias("node"), F.lit(None).cast("long").alias("centre")))
+    return ends.groupBy("node").agg(F.min("centre").alias("low"), F.max("centre").alias("high"),
+                                    F.max(F.isnull("centre")).alias("is_centre")) \
+        .where("low < high OR is_centre AND low IS NOT NULL").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,8 +27,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternating star contraction: every node first hands the smallest node it sees to its
     larger neighbours, then to its smaller ones, until only stars around the smallest nodes
-    are left. Rounds grow with the logarithm of the graph; each is stored, so the plan stays
-    short and a lost executor repeats one round at most.
+    are left. A round turns every link into one other link. Rounds grow with the logarithm of the
+    graph; each is stored, so the plan stays short and a lost executor repeats one round at most.
     """
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b")
     while True:
@@ -36,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             .select(F.col("b").alias("a"), F.least("a", "low").alias("b"))
         small = large.join(_lowest(large), "a")
         links = stored(small.select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
-                                    .alias("a"), F.col("low").alias("b")).distinct(), "components")
+                                    .alias("a"), F.col("low").alias("b")), "components")
         if _are_stars(links):
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")) \
                 .unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct()

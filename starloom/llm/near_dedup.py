@@ -8,9 +8,8 @@ values are candidates. The depth adapts to the region: where few nodes share a p
 of them are compared, where many do only those with the longest common prefix are. The
 sort splits a crowded region over many tasks.
 
-Candidates are confirmed on their full sets. Each node's most similar candidate goes first;
-of the rest only pairs that these links leave in different components are needed, because
-the others could not change a component.
+Candidates are confirmed on their full sets. Those that fail may still belong together through
+a third text, so their nodes are tried with the most linked texts around the other side.
 
 Documents without words have an empty set and link with nothing. Rows with a null id are not
 linked either; they have no component and are kept. Repeated rows share a component.
@@ -160,12 +159,12 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _joined_groups(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Components of all confirmed links, starting from some of them.
+    """Components of the confirmed ``links`` and of those that hubs add.
 
-    Pairs that still lie in different components are confirmed next. Edited copies of
-    one text may each be similar to that text alone, which a crowded region hides among
-    them; so a node is also tried with two hubs: of its candidate's neighbours and of its
-    candidate's component, the ones with the most links. This goes on until it finds no further link.
+    Edited copies of one text may each be similar to that text alone, which a crowded region
+    hides among them. So where a pair lies in different components, each node is tried with
+    two hubs: of its candidate's neighbours and of its candidate's component, the ones with
+    the most links. This goes on until it finds no further link.
     """
     parts, left = connected_components(links), pairs.select("a", "b")
     part = lambda name: parts.select(F.col("node").alias(name), F.col("component").alias(f"{name}_part"))
@@ -174,23 +173,19 @@ def _joined_groups(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent:
         .where("a_part != b_part")
     turned = lambda some: some.unionByName(some.select(F.col("b").alias("a"), F.col("a").alias("b"),
                                                        F.col("b_part").alias("a_part"), F.col("a_part").alias("b_part")))
-    untried = True
     while True:
         left = stored(apart(left.select("a", "b")), "near_apart")
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        linked = stored(both.groupBy(F.col("b").alias("hub")).agg(F.count("*").alias("links")), "near_degrees")
+        linked = both.groupBy(F.col("b").alias("hub")).agg(F.count("*").alias("links"))
         most = F.max_by("hub", F.struct("links", "hub")).alias("hub")
         near = both.withColumnRenamed("b", "hub").join(linked, "hub").groupBy(F.col("a").alias("b")).agg(most)
         top = parts.join(linked, parts.node == linked.hub).groupBy(F.col("component").alias("b_part")).agg(most)
         sides = turned(left)
         tries = sides.join(near, "b").select("a", F.col("hub").alias("b")) \
             .unionByName(sides.select("a", "b_part").distinct().join(top, "b_part").select("a", F.col("hub").alias("b")))
-        if untried:
-            tries = tries.unionByName(left.select("a", "b"))
         fresh = stored(_confirmed(tries.distinct(), sets, percent), "near_links")
         if fresh.isEmpty():
             return parts
-        untried = False
         links = links.unionByName(fresh)
         parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                      .unionByName(fresh))
@@ -211,8 +206,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, *, id_col: str = "doc_id
     pairs = stored(_candidates(nodes, percent), "near_pairs")
     sets = stored(_sets(docs, nodes, pairs), "near_sets")
 
-    closest = pairs.groupBy("a").agg(F.max_by("b", F.struct("likely", "b")).alias("b"))
-    parts = _joined_groups(pairs, stored(_confirmed(closest, sets, percent), "near_links"), sets, percent)
+    parts = _joined_groups(pairs, stored(_confirmed(pairs, sets, percent), "near_links"), sets, percent)
 
     groups = stored(nodes.join(parts, "node", "left")
                     .select("content", F.coalesce("component", "node").alias("component")), "near_groups")
