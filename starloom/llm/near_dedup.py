@@ -5,8 +5,8 @@ one run of all its words. Documents with equal sets collapse to one node first,
 one aggregation. Each node's signature is then written in several orders, one per tree,
 and every tree is sorted as a whole. Neighbours that share at least ``MIN_DEPTH`` leading
 values are candidates. The depth adapts to the region: where few nodes share a prefix all
-of them are compared, where many do only those with the longest common prefix are. The
-sort splits a crowded region over many tasks.
+of them are compared, where many do only those with the longest common prefixes are, and
+the most similar of these are kept. The sort splits a crowded region over many tasks.
 
 Candidates are confirmed on their full sets. Those that fail may still belong together through
 a third text, so their nodes are tried with the most linked texts around the other side.
@@ -18,7 +18,7 @@ Other columns are ignored by ``near_duplicates`` and kept by ``drop_near_duplica
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,9 @@ from starloom.llm.components import connected_components
 SHINGLE = 5
 TREES = 12
 OWN_VALUES = 4
-DEPTH = 8
 MIN_DEPTH = 3
 NEIGHBOURS = 8
+WINDOW = 32
 VALUES = TREES * OWN_VALUES
 #: Standard errors by which an estimate may fall short of the threshold.
 SLACK = 5
@@ -75,55 +75,59 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ], ["doc_id", "n_shingles", "content", "signature"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidates among the rows of sorted trees, compared with the ``NEIGHBOURS`` rows before."""
-    recent: list[tuple[int, bytes, int]] = []
-    for batch in batches:
-        left, right = [], []
-        for tree, order, node in zip(*(c.to_pylist() for c in batch.columns)):
-            shared = [(_common(order, other) if tree == its_tree else 0, other_node)
-                      for its_tree, other, other_node in recent]
-            crowded = len(shared) == NEIGHBOURS and shared[-1][0] >= MIN_DEPTH
-            for depth, other_node in shared[:1] if crowded else shared:
-                if depth >= MIN_DEPTH and node != other_node:
-                    left.append(max(node, other_node))
-                    right.append(min(node, other_node))
-            recent = [(tree, order, node), *recent[:NEIGHBOURS - 1]]
-        yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
-
-
-def _common(one: bytes, other: bytes) -> int:
-    """Leading signature values that two orders share."""
-    n = 0
-    while n < DEPTH and one[4 * n:4 * n + 4] == other[4 * n:4 * n + 4]:
-        n += 1
-    return n
+def _neighbours(limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds pairs of rows in sorted trees whose estimated similarity reaches ``limit``.
+
+    A region is a run of rows that share their first ``MIN_DEPTH`` values. Each row is compared
+    with the ``WINDOW`` rows before it in its region, those with the longest common prefixes.
+    The first ``NEIGHBOURS`` rows of a region keep all their pairs, later ones the best on either side.
+    """
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, node = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        order = np.zeros((0, VALUES), np.uint32)
+        for batch in batches:
+            held = min(len(node), WINDOW)
+            values = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint32).reshape(-1, VALUES)
+            tree = np.concatenate([tree[-WINDOW:], batch.column(0).to_numpy()])
+            order = np.concatenate([order[-WINDOW:], values])
+            node = np.concatenate([node[-WINDOW:], batch.column(2).to_numpy()])
+            rows = np.arange(len(node))
+            starts = np.ones(len(node), bool)
+            starts[1:] = (tree[1:] != tree[:-1]) | (order[1:, :MIN_DEPTH] != order[:-1, :MIN_DEPTH]).any(axis=1)
+            place = rows - np.maximum.accumulate(np.where(starts, rows, 0))
+            found = [(rows[:0], rows[:0], np.zeros(0))]
+            for distance in range(1, WINDOW + 1):
+                later = held + np.flatnonzero(place[held:] >= distance)
+                likely = (order[later] == order[later - distance]).mean(axis=1)
+                near = likely >= limit
+                found.append((later[near], later[near] - distance, likely[near]))
+            later, earlier, likely = map(np.concatenate, zip(*found))
+            keep = (place[later] < NEIGHBOURS) | _best(later, likely) | _best(earlier, likely)
+            one, other = node[later[keep]], node[earlier[keep]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.maximum(one, other)), pa.array(np.minimum(one, other))],
+                                             ["a", "b"])
+
+    return find
+
+
+def _best(group: np.ndarray, score: np.ndarray) -> np.ndarray:
+    """Marks the first entry with the highest score of each group."""
+    ranked = np.lexsort((-score, group))
+    marks = np.zeros(len(group), bool)
+    marks[ranked[np.flatnonzero(np.diff(group[ranked], prepend=-1))]] = True
+    return marks
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs (a > b) of forest neighbours whose estimated similarity can reach the threshold."""
-    value = lambda k: F.substring("signature", 4 * (k % VALUES) + 1, 4)
-    trees = F.array(*[F.struct(F.lit(t).alias("tree"),
-                               F.concat(*[value(OWN_VALUES * t + k) for k in range(DEPTH)]).alias("order"))
+    turned = lambda at: F.concat(F.substring("signature", at + 1, 4 * VALUES), F.substring("signature", 1, at))
+    trees = F.array(*[F.struct(F.lit(t).alias("tree"), turned(4 * OWN_VALUES * t).alias("order"))
                       for t in range(TREES)])
     rows = nodes.select(F.explode(trees).alias("t"), "node").select("t.tree", "t.order", "node")
-    pairs = rows.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node") \
-        .mapInArrow(_neighbours, "a long, b long").distinct()
-    side = lambda name: nodes.select(F.col("node").alias(name), F.col("signature").alias(f"{name}_signature"))
     limit = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / VALUES) ** 0.5
-
-    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                one, other = (np.frombuffer(b"".join(batch.column(k).to_pylist()), ">u4").reshape(-1, VALUES)
-                              for k in (2, 3))
-                likely = (one == other).mean(axis=1)
-                out = pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(likely)],
-                                                 ["a", "b", "likely"])
-                yield out.filter(pa.array(likely >= limit))
-
-    return pairs.join(side("a"), "a").join(side("b"), "b") \
-        .select("a", "b", "a_signature", "b_signature").mapInArrow(estimate, "a long, b long, likely double")
+    return rows.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node") \
+        .mapInArrow(_neighbours(limit), "a long, b long").distinct()
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
