@@ -5,11 +5,13 @@ one run of all its words. Documents with equal sets collapse to one node first,
 one aggregation. Each node's signature is then written in several orders, one per tree,
 and every tree is sorted as a whole. Neighbours that share at least ``MIN_DEPTH`` leading
 values are candidates. The depth adapts to the region: where few nodes share a prefix all
-of them are compared, where many do only those with the longest common prefixes are, and
-the most similar of these are kept. The sort splits a crowded region over many tasks.
+of them are compared. Where many do, those with the longest common prefixes are compared
+first, and the most similar of these are kept. The sort splits a crowded region over many tasks.
 
 Candidates are confirmed on their full sets. Those that fail may still belong together through
 a third text, so their nodes are tried with the most linked texts around the other side.
+At last every crowded region that still holds several groups is searched in full: all its
+pairs of different groups are compared on their full sets, large regions in blocks.
 
 Documents without words have an empty set and link with nothing. Rows with a null id are not
 linked either; they have no component and are kept. Repeated rows share a component.
@@ -39,6 +41,11 @@ VALUES = TREES * OWN_VALUES
 #: Standard errors by which an estimate may fall short of the threshold.
 SLACK = 5
 CHUNK = 4096
+#: Rows and shingles of a crowded region that one block holds at most on average.
+BLOCK_ROWS = 2048
+BLOCK_SHINGLES = 1 << 22
+#: Shingles in more than this share of a block's sets are counted by matrix products.
+COMMON = 1 / 16
 MULTIPLIERS = np.random.default_rng(20).integers(1, 1 << 63, VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -80,7 +87,8 @@ def _neighbours(limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
 
     A region is a run of rows that share their first ``MIN_DEPTH`` values. Each row is compared
     with the ``WINDOW`` rows before it in its region, those with the longest common prefixes.
-    The first ``NEIGHBOURS`` rows of a region keep all their pairs, later ones the best on either side.
+    The first ``NEIGHBOURS`` rows of a region keep all their pairs, later ones the best on either side;
+    ``_crowded_links`` compares the others.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,14 +138,24 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
         .mapInArrow(_neighbours(limit), "a long, b long").distinct()
 
 
-def _sets(docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Full shingle sets of the nodes in ``pairs``, made from their texts again.
+def _crowded(nodes: DataFrame) -> DataFrame:
+    """The nodes of every region with more than ``NEIGHBOURS`` rows, and the number of blocks it needs."""
+    heads = F.array(*[F.xxhash64(F.lit(t), F.substring("signature", 4 * OWN_VALUES * t + 1, 4 * MIN_DEPTH))
+                      for t in range(TREES)])
+    rows = nodes.select(F.explode(heads).alias("region"), "node", "n_shingles")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES))
+    large = rows.groupBy("region").agg(F.count("*").alias("size"), blocks.alias("blocks")) \
+        .where(F.col("size") > NEIGHBOURS).drop("size")
+    return rows.join(large, "region").select("region", "node", "blocks")
+
+
+def _sets(docs: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Full shingle sets of the nodes in ``wanted``, made from their texts again.
 
     The join is on the document id; on large inputs Spark filters the scan of the texts
     with a Bloom filter of the wanted ids before it shuffles them.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node") \
-        .select("node", "content")
+    wanted = wanted.distinct().join(nodes, "node").select("node", "content")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = ShingleSets()
@@ -195,6 +213,73 @@ def _joined_groups(pairs: DataFrame, links: DataFrame, sets: DataFrame, percent:
                                      .unionByName(fresh))
 
 
+def shared_counts(sizes: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """How many shingles the sets i < j have in common, at [i, j]; ``shingles`` holds set after set."""
+    n = len(sizes)
+    order = np.argsort(shingles, kind="stable")
+    row = np.repeat(np.arange(n), sizes)[order]
+    slot = np.cumsum(np.diff(shingles[order], prepend=shingles[order[:1]]) != 0)
+    often = np.bincount(slot)
+    common = often > max(NEIGHBOURS, n * COMMON)
+    both = np.zeros((n, n), np.float32)
+
+    dense = common[slot]
+    place, rows = (np.cumsum(common) - 1)[slot[dense]], row[dense]
+    for first in range(0, int(common.sum()), CHUNK):
+        start, end = np.searchsorted(place, [first, first + CHUNK])
+        marks = np.zeros((n, place[end - 1] + 1 - first), np.float32)
+        marks[rows[start:end], place[start:end] - first] = 1
+        both += marks @ marks.T
+
+    slot, row = slot[~dense], row[~dense]
+    for distance in range(1, len(slot)):
+        same = np.flatnonzero(slot[distance:] == slot[:-distance])
+        if not len(same):
+            break
+        np.add.at(both.reshape(-1), row[same] * n + row[same + distance], np.float32(1))
+    return both
+
+
+def _group_links(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Compares all sets of different groups, and links each two groups that belong together once."""
+
+    def find(table: pa.Table) -> pa.Table:
+        group = table.column("component").to_numpy().copy()
+        sets = [part for part in table.column("shingles").chunks if len(part)]
+        sizes = np.concatenate([part.value_lengths().to_numpy() for part in sets]).astype(np.int64)
+        shared = shared_counts(sizes, np.concatenate([part.flatten().to_numpy() for part in sets]))
+        one, other = [], []
+        for row in range(len(group) - 1):
+            both = shared[row, row + 1:].astype(np.int64)
+            near = 100 * both >= percent * (sizes[row] + sizes[row + 1:] - both)
+            fresh = np.setdiff1d(group[row + 1:][near], group[row])
+            if len(fresh):
+                one += [group[row]] * len(fresh)
+                other += fresh.tolist()
+                group[np.isin(group, fresh)] = group[row]
+        return pa.table({"a": pa.array(one, pa.int64()), "b": pa.array(other, pa.int64())})
+
+    return find
+
+
+def _crowded_links(crowded: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of ``parts`` that meet in a crowded region.
+
+    A region of one or two blocks is one task; a larger one has a task for every two of its blocks.
+    """
+    rows = crowded.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = rows.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("region")
+    tasks = rows.join(mixed, "region").withColumn("block", F.expr("pmod(xxhash64(node), blocks)")) \
+        .withColumn("other", F.explode(F.expr(
+            "if(blocks <= 2, array(block), filter(sequence(0L, blocks - 1), b -> b != block))"))) \
+        .select("region", "node", "component",
+                F.expr("if(blocks <= 2, 0L, least(block, other))").alias("first"),
+                F.expr("if(blocks <= 2, 0L, greatest(block, other))").alias("second"))
+    return tasks.join(sets, "node").select("region", "first", "second", "component", "shingles") \
+        .groupBy("region", "first", "second").applyInArrow(_group_links(percent), "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, *, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Per document: doc_id, n_shingles, component_id (smallest id reachable) and kept.
@@ -205,12 +290,18 @@ def near_duplicates(docs: DataFrame, percent: int = 80, *, id_col: str = "doc_id
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     described = stored(docs.mapInArrow(
         _describe, "doc_id long, n_shingles long, content binary, signature binary"), "signatures")
-    nodes = stored(described.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("content", "signature")
+    nodes = stored(described.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("content", "signature", "n_shingles")
                    .agg(F.min("doc_id").alias("node")), "near_nodes")
     pairs = stored(_candidates(nodes, percent), "near_pairs")
-    sets = stored(_sets(docs, nodes, pairs), "near_sets")
+    crowded = stored(_crowded(nodes), "near_crowded")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(crowded.select("node"))
+    sets = stored(_sets(docs, nodes, wanted), "near_sets")
 
     parts = _joined_groups(pairs, stored(_confirmed(pairs, sets, percent), "near_links"), sets, percent)
+    links = stored(_crowded_links(crowded, parts, sets, percent), "near_links")
+    if not links.isEmpty():
+        parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                     .unionByName(links))
 
     groups = stored(nodes.join(parts, "node", "left")
                     .select("content", F.coalesce("component", "node").alias("component")), "near_groups")

@@ -137,6 +137,31 @@ def test_near_duplicates_match_all_pairs(spark, docs, nothing):
     assert near_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_in_a_family_of_similar_texts(spark, monkeypatch):
+    rng = random.Random(11)
+    base, texts = words(300, 70), []
+    for i in range(600):  # a filled-in form: all texts share most wording, few pairs reach the threshold
+        own = list(base)
+        for at in rng.sample(range(300), 4):
+            own[at] = f"field{i}x{at}"
+        texts.append(own)
+    for i in range(0, 600, 20):  # one of twenty has a partner with four more words changed
+        texts[i + 7] = [f"new{i}" if at % 80 == 40 else word for at, word in enumerate(texts[i])]
+    sets = [{tuple(t[k:k + 5]) for k in range(296)} for t in texts]
+    part = list(range(600))
+    for a, b in combinations(range(600), 2):
+        both = len(sets[a] & sets[b])
+        if part[a] != part[b] and 100 * both >= 85 * (len(sets[a]) + len(sets[b]) - both):
+            low, high = sorted((part[a], part[b]))
+            part = [low if p == high else p for p in part]
+    assert 400 < len(set(part)) < 580
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    for rows in (2048, 100):  # regions in one piece, then in several blocks
+        monkeypatch.setattr(near_dedup, "BLOCK_ROWS", rows)
+        found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(frame, 85).collect()}
+        assert found == dict(enumerate(part))
+
+
 def test_repeats_match_window_search(docs, nothing):
     known: dict[tuple, int] = {}
     expected = []
