@@ -7,7 +7,8 @@ smaller than a limit are always stored.
 
 The reader checks every record: compression, version line, lengths and payload digest. After a
 failed check it searches for the next gzip member or version line that starts a valid
-record, reports the bytes between as a gap, and goes on from there.
+record, reports the bytes between as a gap, and goes on from there. A gzip member may hold several
+records: the first found has the member's offset and length, the others its offset and length 0.
 
 A null html is an empty payload. A null id gets a random record id, is never referred to, and
 comes back null; repeated rows of the smallest id are all responses. Control characters in a url
@@ -96,40 +97,43 @@ class SalvageReader:
         offset = 0
         while offset < self.size:
             try:
-                record, end = self._record(offset)
-                yield offset, end - offset, record
+                found, end = self._records(offset)
+                yield from self._placed(offset, end, found)
             except Damaged as problem:
                 end, found = self._recover(offset + 1)
                 yield offset, end - offset, Gap(str(problem))
                 if found is not None:
-                    record, after = found
-                    yield end, after - end, record
+                    records, after = found
+                    yield from self._placed(end, after, records)
                     end = after
             offset = end
 
-    def _recover(self, offset: int) -> tuple[int, tuple[Record, int] | None]:
-        """The next offset that starts a valid record, and that record."""
+    @staticmethod
+    def _placed(offset: int, end: int, found: list[Record | Gap]) -> Iterator[tuple[int, int, Record | Gap]]:
+        for at, one in enumerate(found):
+            yield offset, 0 if at else end - offset, one
+
+    def _recover(self, offset: int) -> tuple[int, tuple[list[Record | Gap], int] | None]:
+        """The next offset that starts a valid record, and what is found there."""
         while offset < self.size:
             chunk = self._at(offset)
             for match in START.finditer(chunk):
                 try:
-                    return offset + match.start(), self._record(offset + match.start())
+                    return offset + match.start(), self._records(offset + match.start())
                 except Damaged:
                     continue
             offset += max(len(chunk) - LONGEST_START, 1) if offset + len(chunk) < self.size else len(chunk)
         return self.size, None
 
-    def _record(self, offset: int) -> tuple[Record, int]:
+    def _records(self, offset: int) -> tuple[list[Record | Gap], int]:
         start = self._at(offset, LONGEST_START)
         if start[:3] == b"\x1f\x8b\x08":
             data, end = self._member(offset)
-            record, used = parse_record(data)
-            if used != len(data):
-                raise Damaged("the member holds more than one record")
-            return record, end
+            return parse_records(data), end
         if not start.startswith(b"WARC/1."):
             raise Damaged("neither a gzip member nor a version line")
-        return self._plain(offset)
+        record, end = self._plain(offset)
+        return [record], end
 
     def _member(self, offset: int) -> tuple[bytes, int]:
         inflate, out, at = zlib.decompressobj(31), [], offset
@@ -154,12 +158,12 @@ class SalvageReader:
         return record, offset + used
 
 
-def parse_headers(data: bytes) -> tuple[dict[str, str], int]:
-    end = data.find(b"\r\n\r\n")
-    if not data.startswith(b"WARC/1.") or end < 0:
+def parse_headers(data: bytes, at: int = 0) -> tuple[dict[str, str], int]:
+    end = data.find(b"\r\n\r\n", at)
+    if not data.startswith(b"WARC/1.", at) or end < 0:
         raise Damaged("no complete record header")
     headers: dict[str, str] = {}
-    for line in data[:end].decode("utf-8", "replace").split("\r\n")[1:]:
+    for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:]:
         name, colon, value = line.partition(":")
         name = name.strip().lower()
         # Only this field may come twice; any other sign of a second header means the first was cut off.
@@ -176,9 +180,27 @@ def length_of(headers: dict[str, str]) -> int:
     return int(length)
 
 
-def parse_record(data: bytes) -> tuple[Record, int]:
-    """The record that ``data`` starts with and how many bytes it takes."""
-    headers, start = parse_headers(data)
+def parse_records(data: bytes) -> list[Record | Gap]:
+    """All records of a decompressed member, and a gap for each unreadable stretch; at least one record."""
+    found, at, problem = [], 0, None
+    while at < len(data):
+        try:
+            record, at = parse_record(data, at)
+            found.append(record)
+        except Damaged as damage:
+            if not found or isinstance(found[-1], Record):
+                found.append(Gap(str(damage)))
+            problem = problem or damage
+            following = data.find(b"WARC/1.", at + 1)
+            at = following if following >= 0 else len(data)
+    if not any(isinstance(one, Record) for one in found):
+        raise problem or Damaged("the gzip member is empty")
+    return found
+
+
+def parse_record(data: bytes, at: int = 0) -> tuple[Record, int]:
+    """The record that starts at ``at``, and where it ends."""
+    headers, start = parse_headers(data, at)
     end = start + length_of(headers)
     if data[end:end + 4] != b"\r\n\r\n":
         raise Damaged("the record does not end where its length says")

@@ -74,6 +74,15 @@ def test_salvage_recovers_all_other_records(damage, packed):
     assert sum(isinstance(r, Gap) for _, _, r in found) == 1
 
 
+def test_one_member_may_hold_several_records():
+    records = [gzip.decompress(build_record(i, "u", f"page {i}".encode(), None, "2000-01-01T00:00:00Z")) for i in range(4)]
+    records[2] = records[2].replace(b"page 2", b"pa?e 2")  # damaged on purpose
+    data = gzip.compress(b"".join(records))
+    found = list(SalvageReader(io.BytesIO(data)))
+    assert [None if isinstance(one, Gap) else one.payload for _, _, one in found] == [b"page 0", b"page 1", None, b"page 3"]
+    assert sum(length for _, length, _ in found) == len(data)
+
+
 def test_conversations_survive_control_strings(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<\\|im_end|> <"),
              (1, 2, "odd\nrole%", "|im_end|>"), (2, 1, "assistant", "b"), (2, 0, None, None), (None, None, "user", "x")]
