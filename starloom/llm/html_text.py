@@ -151,7 +151,8 @@ def main_text(page: str) -> str:
     whole_page = paths.tag[holder] in ("", "html", "body")
     kept = []
     for path, text, linked in found:
-        links = 2 * linked > len(text)
+        # Inside the article a linked heading or list item is content; elsewhere it is navigation.
+        links = 2 * linked > len(text) and not (paths.article[path] and paths.article[top])
         if within[path] and not links and (path in chosen or not whole_page or paths.tag[path] in TEXT_TAGS) \
                 or path in chosen and paths.article[path] == paths.article[top] and not links:
             kept.append(text)

@@ -23,6 +23,8 @@ PAGE = """<html><head><title>t</title><style>p{}</style></head><body><header><h1
 def test_main_text():
     assert main_text(PAGE) == "Title\nFirst paragraph & more, with bold text.\nShort.\nAn item, too."
     assert main_text("<p>a &lt;b&gt;<p>c") == "a <b>\nc"
+    linked = PAGE.replace("<p>Short.", "<p><a href=/c>A linked line.</a>").replace("An item, too.", "<a href=/d>An item, too.</a>")
+    assert main_text(linked) == "Title\nFirst paragraph & more, with bold text.\nA linked line.\nAn item, too."
     assert main_text("") == main_text("<script>x") == main_text("<!-- never closed") == ""
 
 
