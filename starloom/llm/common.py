@@ -101,11 +101,25 @@ class Encoder:
     of the pieces, joined, are those of the whole text, and a repeated word is
     encoded once. ``space_starts_word`` tells whether the space belongs to the word
     after it (byte-level vocabularies) or is dropped.
+
+    Where spaces are dropped, a line break is as good as a space, and a space before the comma or
+    full stop after a letter changes nothing, so "tree", "tree," and "tree." share one word.
+
+    New words are encoded many at a time, as one text. Their ids are told apart by the tokens
+    that start with a space, or by a mark between the words where spaces are dropped.
     """
 
     CUT = re.compile(r"(?<=\S) (?=\S)")
     BESIDE_SPACE = re.compile(r" (?:(?=\s|\Z)|(?<=\s )|(?<=\A ))")
+    #: Behind any letter but the one whose lower case ends in a combining mark. The literal
+    #: comes first, which the search makes use of.
+    COMMA, STOP = re.compile(r",(?<=[^\W\d_\u0130],)"), re.compile(r"\.(?<=[^\W\d_\u0130]\.)")
     GROUP_CHARS = 1 << 20
+    #: Words encoded as one text; longer texts take more time per word.
+    JOINED = 50
+    #: Memory that the known words may take, and what one takes besides its characters and ids.
+    CACHE_BYTES, ENTRY_BYTES = 64 << 20, 180
+    MARK = "\u2026"
 
     def __init__(self, tokenizer_file: str, space_starts_word: bool):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
@@ -115,8 +129,16 @@ class Encoder:
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.whole = any(re.search(r"\s", text) for text in added)
         self.known: dict[str, bytes] = {}
-        self.heads = {} if space_starts_word else self.known
+        self.room = self.CACHE_BYTES
         self.before = " " if space_starts_word else ""
+        self.between = " " if space_starts_word else f" {self.MARK} "
+        vocabulary = self.tokenizer.get_vocab()
+        self.starts = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.starts[[at for token, at in vocabulary.items() if token.startswith("\u0120")]] = space_starts_word
+        if not space_starts_word:
+            mark = np.frombuffer(self._batch([self.MARK])[0], np.uint32)
+            if len(mark) == 1:  # otherwise no mark is found, and words are encoded one by one
+                self.starts[mark] = True
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; a null text has none."""
@@ -133,24 +155,42 @@ class Encoder:
         if self.whole:
             yield from self._batch(texts)
             return
-        split = [self.CUT.split(text) if self.BESIDE_SPACE.search(text) else text.split(" ") for text in texts]
-        firsts = [words.pop(0) for words in split]
-        heads, known = self.heads, self.known
-        new_heads = list(set(firsts).difference(heads))
-        heads.update(zip(new_heads, self._batch(new_heads)))
-        found = [list(map(known.get, words)) for words in split]
+        split = [self._split(text) for text in texts]
+        firsts = self._batch([words[0] for words in split])
+        found = [list(map(self.known.get, words)) for words in split]
         gaps = [[at for at, ids in enumerate(own) if ids is None] if None in own else () for own in found]
-        new = list({words[at] for words, missing in zip(split, gaps) for at in missing})
-        known.update(zip(new, self._batch([self.before + word for word in new])))
+        new = self._encode_words(list({words[at] for words, missing in zip(split, gaps) for at in missing}))
         for first, words, own, missing in zip(firsts, split, found, gaps):
             for at in missing:
-                own[at] = known[words[at]]
-            yield heads[first] + b"".join(own)
+                own[at] = new[words[at]]
+            own[0] = first
+            yield b"".join(own)
         # Common words come early; once the cache is full, later ones are not kept.
-        for cache, words in ((heads, new_heads), (known, new)):
-            if len(cache) > CACHE_ENTRIES:
-                for word in words:
-                    cache.pop(word, None)
+        if self.room > 0:
+            self.known.update(new)
+            self.room -= sum(map(len, new)) + sum(map(len, new.values())) + self.ENTRY_BYTES * len(new)
+
+    def _split(self, text: str) -> list[str]:
+        if not self.before:
+            return self.STOP.sub(" .", self.COMMA.sub(" ,", text.replace("\n", " "))).split(" ")
+        return self.CUT.split(text) if self.BESIDE_SPACE.search(text) else text.split(" ")
+
+    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that follow a space."""
+        groups = [words[at:at + self.JOINED] for at in range(0, len(words), self.JOINED)]
+        found: dict[str, bytes] = {}
+        alone = []
+        skip = 0 if self.before else 4  # the mark is no part of the word after it
+        for group, joined in zip(groups, self._batch([self.before + self.between.join(g) for g in groups])):
+            starts = (4 * np.flatnonzero(self.starts[np.frombuffer(joined, np.uint32)])).tolist()
+            firsts = [at + skip for at in starts] if self.before else [0, *(at + skip for at in starts)]
+            ends = [*starts[1:], len(joined)] if self.before else [*starts, len(joined)]
+            if len(firsts) == len(group):
+                found.update(zip(group, [joined[a:b] for a, b in zip(firsts, ends)]))
+            else:  # a word holds the mark itself
+                alone += group
+        found.update(zip(alone, self._batch([self.before + word for word in alone])))
+        return found
 
     def _batch(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
