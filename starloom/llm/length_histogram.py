@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import encoder
+from starloom.llm.common import encoder, stored
 
 BLOCK = 1024
 
@@ -41,10 +41,10 @@ def length_histogram(lengths: DataFrame, length_col: str = "n_tokens") -> DataFr
     ``n_tokens``; ``truncated_tokens`` is what remains of the corpus when every document is
     cut to ``n_tokens``; ``quantile`` is the share of documents up to this length.
     The sums run in two levels, within blocks of lengths and over the blocks, so
-    no task sees all lengths.
+    no task sees all lengths. Both read the stored counts: texts are encoded once.
     """
-    counts = (lengths.groupBy(F.col(length_col).cast("long").alias("n_tokens"))
-              .agg(F.count("*").alias("docs"))
+    found = lengths.groupBy(F.col(length_col).cast("long").alias("n_tokens")).agg(F.count("*").alias("docs"))
+    counts = (stored(found, "length_counts")
               .withColumn("tokens", F.col("n_tokens") * F.col("docs"))
               .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
