@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from starloom.llm import decontaminate as passages
 from starloom.llm import quality
 from starloom.llm.chat import format_conversations, read_conversation, unescape
+from starloom.llm.hard_negatives import hard_negatives
 from starloom.llm.html_text import extract_text
+from starloom.llm.language import fit_languages, predict_languages
 from starloom.llm.length_histogram import encoded_lengths, length_histogram
 from starloom.llm.near_dedup import near_duplicates
 from starloom.llm.packing import pack_documents
+from starloom.llm.periodic_runs import find_runs
 from starloom.llm.substring_dedup import find_repeats
 from starloom.llm.token_files import read_token_files, write_token_files
 from starloom.llm.warc import read_archives, write_archives
@@ -119,3 +122,33 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     return pack_documents(table(spark, folder, "documents"), tokenizer(BYTE_VOCABULARY), 0).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the documents that nothing was learned from, so accuracy can be measured there.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang", held_out.alias("held_out"))
+    model = fit_languages(docs.where("NOT held_out"))
+    return predict_languages(docs.select("doc_id", "text", "held_out"), model) \
+        .select("row.doc_id", "row.held_out", "lang_pred", "score")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many runs each document holds, the one with most turns, and digests of all runs and of the words that stay."""
+    most = F.expr("""aggregate(runs, CAST(NULL AS struct<start: long, length: long, period: long>), (best, run) ->
+        IF(best IS NULL OR run.length * best.period > best.length * run.period, run, best))""")
+    listed = F.expr("""concat_ws('', transform(runs, run ->
+        concat(run.start, ',', run.length, ',', run.period, '\\n')))""")
+    return find_runs(docs).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(listed.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"))
+
+
+def embedding_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of a table of labelled vectors."""
+    return hard_negatives(vectors, "id % 100 = 0", id_col="vec_id", vector_col="embedding")
