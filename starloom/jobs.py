@@ -10,8 +10,9 @@ scratch location, and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import ALL_STAGING, CUSTOMERS_NEXT, STAGING_KEYS, STAR_TABLES
@@ -27,8 +28,8 @@ from starloom.plans.rules import (DOMAIN_RULES, DQ_FACT_ORDER, DQ_RCL_ORDERS, EX
                                   RANGE_RULES, STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS)
 from starloom.plans.warehouse import build_warehouse as build_star
 from starloom.plans.warehouse import reconcile_sources as reconcile_job
-from starloom.plans.warehouse import failed_star, row_reconciliation, stored_reconciled
-from starloom.session import new_run_dir
+from starloom.plans.warehouse import failed_star, row_reconciliation, store_star, stored_reconciled
+from starloom.session import new_run_dir, run_together
 from starloom.sources.csv import export_csv, read_exported_csv
 from starloom.sources.jdbc import embedded_database_url, read_table_parallel, write_table
 from starloom.sources.reports import read_reports, save_report
@@ -42,6 +43,10 @@ FIRST_VERSION_DATE = dt.date(2022, 1, 1)
 SECOND_VERSION_DATE = dt.date(2024, 1, 1)
 
 
+#: Cleaned tables that the star is built from; it holds no coordinates.
+STAR_JOBS = [job for job in CLEANERS if job != "geolocation"]
+
+
 class Staged:
     """Reads staged tables from one folder and memoises the derived layers."""
 
@@ -64,6 +69,13 @@ class Staged:
             self._cache[key] = cleaner.run(self.staging(table), check_rows=False)
         return self._cache[key]
 
+    def store(self, *entities: str) -> None:
+        """Clean these tables once, all together, and read them from storage from now on."""
+        store = run_store(self.spark, "cleaned")[1]
+        written = run_together({e: lambda e=e: store.write_segment(f"rcl_{e}", self.rcl(e)) for e in entities})
+        for entity, (segment, _) in written.items():
+            self._cache[f"rcl_{entity}"] = store.read_segment(f"rcl_{entity}", segment)
+
     def memo(self, key: str, make) -> DataFrame:
         if key not in self._cache:
             self._cache[key] = make()
@@ -90,6 +102,18 @@ class Staged:
         }
         return self.memo(f"{name}@{load_date}", builders[name])
 
+    def star(self, load_date: dt.date = LOAD_DATE) -> dict[str, DataFrame]:
+        """The six star tables, built once, stored, and read back.
+
+        The reports start from them. The job fails when an item names a member that its dimension lacks.
+        """
+        _, store = run_store(self.spark, "star")
+        self.store("orders", "order_items", "customers", "order_payments")  # the others are read once
+        star = store_star(self.rcl, store, load_date)
+        facts.require_members(star.tables["fact_sale_item"], star.tables)
+        store.commit({name: [segment] for name, segment in star.segments.items()})
+        return star.tables
+
     def fact_source(self) -> DataFrame:
         return self.memo("fact_source", lambda: facts.fact_source(
             self.rcl("order_items"), self.rcl("orders"), self.rcl("customers"),
@@ -98,11 +122,6 @@ class Staged:
     def fact_prepared(self) -> DataFrame:
         return self.memo("fact_prepared", lambda: facts.fact_prepared(self.fact_source()))
 
-    def fact_sale_item(self) -> DataFrame:
-        return self.memo("fact_sale_item", lambda: facts.fact_sale_item(
-            self.fact_prepared(), self.dim("dim_product"), self.dim("dim_customer"),
-            self.dim("dim_seller"), self.dim("dim_payment"), self.dim("dim_date")))
-
     def fact_order(self) -> DataFrame:
         return self.memo("fact_order", lambda: facts.fact_order(
             self.rcl("orders"), self.rcl("customers"), self.rcl("order_payments"),
@@ -207,13 +226,14 @@ def dq_range_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Reconciled numbers outside their allowed ranges (inclusive bounds)."""
     st = Staged(spark, folder)
     parts = []
-    for table, column, lo, hi in RANGE_RULES:
+    for table in dict.fromkeys(table for table, *_ in RANGE_RULES):  # one pass a table
+        bounds = {column: (lo, hi) for name, column, lo, hi in RANGE_RULES if name == table}
+        bound = lambda at: F.coalesce(*[F.when(F.col("rule") == column, F.lit(own[at])) for column, own in bounds.items()])
         counted = count_rules(st.rcl(table.removeprefix("rcl_")), table,
-                              {column: range_violation(column, lo, hi)})
+                              {column: range_violation(column, *own) for column, own in bounds.items()})
         parts.append(counted.select(
             "table_name", F.col("rule").alias("column_name"),
-            F.lit(lo).cast("decimal(10,2)").alias("min_value"),
-            F.lit(hi).cast("decimal(10,2)").alias("max_value"),
+            bound(0).cast("decimal(10,2)").alias("min_value"), bound(1).cast("decimal(10,2)").alias("max_value"),
             F.col("violations").cast("bigint").alias("violations")))
     return union_all(parts)
 
@@ -239,6 +259,7 @@ ORPHAN_RELATIONS = (
 def orphan_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Child rows of the reconciled layer whose foreign key has no parent."""
     st = Staged(spark, folder)
+    st.store(*{table.removeprefix("rcl_") for child, _, parent, _ in ORPHAN_RELATIONS for table in (child, parent)})
     parts = []
     for child, ccol, parent, pcol in ORPHAN_RELATIONS:
         counts = orphan_counts(st.rcl(child.removeprefix("rcl_")), ccol,
@@ -273,20 +294,27 @@ def fact_prepared(spark: SparkSession, folder: str) -> DataFrame:
     return Staged(spark, folder).fact_prepared()
 
 
+def stored_star(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The six star tables, built once from the staged tables, stored, and read back."""
+    return Staged(spark, folder).star()
+
+
 def allocate_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's payment, spread over its items."""
     st = Staged(spark, folder)
-    return facts.allocate_payment(st.fact_sale_item(), st.rcl("order_payments"))
+    return facts.allocate_payment(st.star()["fact_sale_item"], st.rcl("order_payments"))
 
 
 def geo_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    st = Staged(spark, folder)
-    return facts.geo_rollup(st.fact_sale_item(), st.dim("dim_customer"))
+    """Sales by region, state and city with subtotals."""
+    star = stored_star(spark, folder)
+    return facts.geo_rollup(star["fact_sale_item"], star["dim_customer"])
 
 
 def sales_by_region_year(spark: SparkSession, folder: str) -> DataFrame:
     """Items, revenue, freight and orders by customer region and purchase year."""
-    st = Staged(spark, folder)
-    return facts.sales_by_region_year(st.fact_sale_item(), st.dim("dim_customer"), st.dim("dim_date"))
+    star = stored_star(spark, folder)
+    return facts.sales_by_region_year(star["fact_sale_item"], star["dim_customer"], star["dim_date"])
 
 
 def snapshot_customers(spark: SparkSession, folder: str, load_date: dt.date) -> DataFrame:
@@ -339,17 +367,8 @@ def dim_payment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sale_item(spark: SparkSession, folder: str) -> DataFrame:
-    """Item fact with resolved keys; a missing mandatory key fails before storing."""
-    st = Staged(spark, folder)
-    gaps = Observation("item_key_gaps")
-    fact = facts.resolve_fact_keys(st.fact_prepared(), st.dim("dim_product"), st.dim("dim_customer"),
-                                   st.dim("dim_seller"), st.dim("dim_payment"), st.dim("dim_date"))
-    _, store = run_store(spark, "fact_sale_item")
-    segment, rows = store.write_segment("fact_sale_item", fact.observe(gaps, *facts.mandatory_key_gaps()))
-    if rows:
-        facts.require_no_gaps(gaps.get)
-    store.commit({"fact_sale_item": [segment]})
-    return store.read("fact_sale_item")
+    """Item fact with resolved keys; a missing mandatory key fails before it is published."""
+    return stored_star(spark, folder)["fact_sale_item"]
 
 
 def fact_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,20 +461,24 @@ def dq_row_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return row_reconciliation(spark, Staged(spark, folder).staging, store)
 
 
-def warehouse_run(spark: SparkSession, folder: str, load_date: dt.date = LOAD_DATE):
-    """Reconcile into a fresh run folder, then build and publish the star.
+def star_from(spark: SparkSession, staging: Callable[[str], DataFrame],
+              load_date: dt.date = LOAD_DATE) -> tuple[DataFrame, TableStore]:
+    """Reconcile staged tables into a fresh store, then build and publish the star in it.
 
-    Returns (status rows, run folder). The reconciled layer is stored first
-    so every later reader (dimensions, fact, reports) scans it once each
-    instead of recomputing it.
+    Returns status rows and the store, whose folder also holds the reports. The reconciled layer is stored
+    first, so every later reader (dimensions, fact, reports) scans it instead of computing it again.
     """
     run, store = run_store(spark, "warehouse")
-    needed = [job for job in CLEANERS if job != "geolocation"]  # the star holds no coordinates
-    status = reconcile_job(spark, Staged(spark, folder).staging, store, needed)
+    status = reconcile_job(spark, staging, store, STAR_JOBS)
     if not status.where(F.col("status") != "COMPLETED").isEmpty():
-        return failed_star(spark), run
-    result = build_star(spark, stored_reconciled(store), store, load_date, f"{run}/reports")
-    return result, run
+        return failed_star(spark), store
+    return build_star(spark, stored_reconciled(store), store, load_date, f"{run}/reports"), store
+
+
+def warehouse_run(spark: SparkSession, folder: str, load_date: dt.date = LOAD_DATE) -> tuple[DataFrame, str]:
+    """The star of a folder of staged tables: status rows and the run folder."""
+    result, store = star_from(spark, Staged(spark, folder).staging, load_date)
+    return result, store.root.removesuffix("/tables")
 
 
 def build_warehouse(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,22 +510,15 @@ def dq_fact_sale_item(spark: SparkSession, folder: str) -> DataFrame:
         .drop("file_name")
 
 
-def star_tables(st: Staged) -> dict[str, DataFrame]:
-    """The six star tables as built (not stored)."""
-    out = {n: st.dim(n) for n in ("dim_date", "dim_customer", "dim_seller", "dim_product", "dim_payment")}
-    out["fact_sale_item"] = st.fact_sale_item()
-    return out
-
-
 def check_columns(spark: SparkSession, folder: str) -> DataFrame:
     """NOT NULL and maximum-length audits of the six star tables."""
-    tables = star_tables(Staged(spark, folder))
+    tables = stored_star(spark, folder)
     return union_all([constraints.check_columns(tables[t], t, STAR_COLUMN_RULES[t]) for t in STAR_TABLES])
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Key audits of the six star tables (versioned dimensions: current rows)."""
-    tables = star_tables(Staged(spark, folder))
+    tables = stored_star(spark, folder)
     return union_all([
         constraints.check_unique(tables[t], t, keys, F.col("is_current") if cur else None, cur)
         for t, keys, cur in STAR_UNIQUE_KEYS])
@@ -558,20 +574,20 @@ CUSTOMER_ATTRIBUTES = ("customer_region", "customer_city", "customer_state")
 
 def seller_delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     """How fast and how punctually each seller delivers, and how buyers rate it."""
-    return sales.seller_delivery_performance(fact_sale_item(spark, folder), dim_seller(spark, folder),
-                                             dim_date(spark, folder))
+    star = stored_star(spark, folder)
+    return sales.seller_delivery_performance(star["fact_sale_item"], star["dim_seller"], star["dim_date"])
 
 
 def customer_repeat_purchases(spark: SparkSession, folder: str) -> DataFrame:
     """One-time against repeat buyers by region and year."""
-    return sales.customer_repeat_purchases(fact_sale_item(spark, folder), dim_customer(spark, folder),
-                                           dim_date(spark, folder))
+    star = stored_star(spark, folder)
+    return sales.customer_repeat_purchases(star["fact_sale_item"], star["dim_customer"], star["dim_date"])
 
 
 def category_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sales by product category."""
-    return sales.category_sales_monthly(fact_sale_item(spark, folder), dim_product(spark, folder),
-                                        dim_date(spark, folder))
+    star = stored_star(spark, folder)
+    return sales.category_sales_monthly(star["fact_sale_item"], star["dim_product"], star["dim_date"])
 
 
 def payment_mix_by_installments(spark: SparkSession, folder: str) -> DataFrame:
@@ -589,8 +605,8 @@ def fact_as_of_purchase(spark: SparkSession, folder: str) -> DataFrame:
     first = Staged(spark, folder).dim("dim_customer", FIRST_VERSION_DATE)
     later = snapshot_customers(spark, folder, SECOND_VERSION_DATE).select("natural_key", *sales.PLACE)
     versions = history.scd2_merge(first, later, sales.PLACE, SECOND_VERSION_DATE, "dim_customer")
-    return sales.fact_as_of_purchase(fact_sale_item(spark, folder), dim_customer(spark, folder),
-                                     dim_date(spark, folder), versions)
+    star = stored_star(spark, folder)
+    return sales.fact_as_of_purchase(star["fact_sale_item"], star["dim_customer"], star["dim_date"], versions)
 
 
 def rejected_sale_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -140,13 +140,14 @@ def _any_positive(m: Column) -> Column:
 
 
 def dq_report(suite: QualitySuite, source: DataFrame, transformed: DataFrame,
-              loaded: DataFrame | None) -> DataFrame:
+              loaded: DataFrame | None, built_rows: int | None = None) -> DataFrame:
     """A one-row report in the shape of ``REPORT_SCHEMA``.
 
     ``loaded`` is the stored table read back; None counts 0 rows. The status
     is WARNING when the stored count differs from the transformed count, or
     the transformed side has NULLs, blanks or repeated keys; domain, range,
-    extra and source-side findings never change it.
+    extra and source-side findings never change it. Where ``transformed`` is read back from storage
+    itself, ``built_rows`` gives the rows counted while it was written.
     """
     src = side_checks(source, suite.source).select(
         F.lit("source").alias("side"), "rows", "checks")
@@ -165,7 +166,7 @@ def dq_report(suite: QualitySuite, source: DataFrame, transformed: DataFrame,
 
     one = sides.agg(
         pick("source", "rows").alias("s_rows"),
-        pick("transformed", "rows").alias("t_rows"),
+        (pick("transformed", "rows") if built_rows is None else F.lit(built_rows).cast("bigint")).alias("t_rows"),
         pick("loaded", "rows").alias("l_rows"),
         pick("source", "checks").alias("source_checks"),
         pick("transformed", "checks").alias("transformed_checks"),

@@ -11,6 +11,7 @@ not have to.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,8 @@ from starloom.functions.keys import composite_key, surrogate_key
 from starloom.functions.text import normalize_label, strip_text
 from starloom.model import UNDEFINED_PAYMENT, UNKNOWN
 from starloom.operators.dedup import keep_first
-from starloom.operators.joins import lookup_key
+from starloom.operators.joins import lookup_key, orphan_counts
+from starloom.operators.profile import union_all
 
 REVIEW_MEAN_TYPE = "decimal(3,1)"
 
@@ -111,7 +113,7 @@ def fact_prepared(source: DataFrame) -> DataFrame:
 
 
 class UnresolvedKeys(RuntimeError):
-    """Items of the fact lack a mandatory dimension key."""
+    """Items of the fact lack a mandatory key, or a dimension lacks a member that they name."""
 
 
 DATE_ROLES = {
@@ -128,61 +130,57 @@ FACT_COLUMNS = (
     "estimated_delivery_date_key")
 
 
-def resolve_fact_keys(prepared: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
-                      dim_seller: DataFrame, dim_payment: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Swap business keys for surrogate keys; a miss leaves a NULL key.
+def fact_sale_item(prepared: DataFrame, dim_payment: DataFrame, load_date: dt.date) -> DataFrame:
+    """The item fact: prepared rows with their dimension keys.
 
-    Customer and seller resolve against current rows only.
+    Surrogate keys are hashes of business keys, so they are computed here instead of being looked
+    up; versioned members are those opened at ``load_date``. Whether the dimensions hold them is
+    checked on the stored fact (``missing_members``). Only the payment pair is looked up, in a
+    table of a few dozen rows, because a pair may rightly be missing and then has no key.
     """
-    def current(d: DataFrame) -> DataFrame:
-        return d.where(F.col("is_current"))
-
-    fact = lookup_key(prepared, dim_product, ["product_natural_key"], ["natural_key"],
-                      "surrogate_key", "product_key")
-    fact = lookup_key(fact, current(dim_customer), ["customer_natural_key"], ["natural_key"],
-                      "surrogate_key", "customer_key")
-    fact = lookup_key(fact, current(dim_seller), ["seller_natural_key"], ["natural_key"],
-                      "surrogate_key", "seller_key")
-    fact = lookup_key(fact, dim_payment, ["payment_type", "payment_installments"],
+    def key(dim: str, column: str, *more: Column) -> Column:
+        return F.when(F.col(column).isNotNull(), surrogate_key(dim, F.col(column), *more))
+
+    opened = F.lit(load_date).cast("date")
+    paid = lookup_key(prepared, dim_payment, ["payment_type", "payment_installments"],
                       ["payment_type", "payment_installments"], "surrogate_key", "payment_key")
-    for role, key in DATE_ROLES.items():
-        fact = lookup_key(fact, dim_date, [role], ["full_date"], "surrogate_key", key)
-    return fact.select(surrogate_key("fact_sale_item", F.col("natural_key")).alias("surrogate_key"),
-                       *FACT_COLUMNS[1:])
+    return paid.withColumns({
+        "surrogate_key": surrogate_key("fact_sale_item", F.col("natural_key")),
+        "product_key": key("dim_product", "product_natural_key"),
+        "customer_key": key("dim_customer", "customer_natural_key", opened),
+        "seller_key": key("dim_seller", "seller_natural_key", opened),
+        **{name: key("dim_date", role) for role, name in DATE_ROLES.items()},
+    }).select(*FACT_COLUMNS)
+
+
+#: The fact's key columns by the dimension that must hold them.
+MEMBERS = {
+    "dim_product": ("product_key",), "dim_customer": ("customer_key",), "dim_seller": ("seller_key",),
+    "dim_payment": ("payment_key",), "dim_date": tuple(DATE_ROLES.values()),
+}
 
 
-def guard_mandatory_keys(fact: DataFrame) -> DataFrame:
-    """Fail the job at the first row missing a mandatory key (a lazy check).
+def missing_members(fact: DataFrame, dims: Mapping[str, DataFrame]) -> DataFrame:
+    """dimension, violations: how many keys of the fact each dimension lacks.
 
-    The check is a filter, so it runs whichever columns are read later.
+    The fact is first reduced to its distinct keys, so each dimension costs one anti join of keys.
     """
-    bad = F.lit(False)
-    for k in MANDATORY_KEYS:
-        bad = bad | F.col(k).isNull()
-    missing = F.concat_ws(",", *[F.when(F.col(k).isNull(), F.lit(k)) for k in MANDATORY_KEYS])
-    return fact.where(F.when(bad, F.raise_error(F.concat(
-        F.lit("fact_sale_item: unresolved mandatory keys "), missing,
-        F.lit(" for "), F.col("natural_key"))).cast("boolean")).otherwise(F.lit(True)))
-
-
-def mandatory_key_gaps() -> list[Column]:
-    """Aggregates counting rows without each mandatory key (for observation)."""
-    return [F.count_if(F.col(k).isNull()).alias(k) for k in MANDATORY_KEYS]
-
-
-def require_no_gaps(gaps: Mapping[str, int]) -> None:
-    """Raise with the counts when rows lack a mandatory key."""
-    missing = {k: int(v) for k, v in gaps.items() if v}
-    if missing:
-        raise UnresolvedKeys(f"fact_sale_item: unresolved mandatory keys {missing}")
-
-
-def fact_sale_item(prepared: DataFrame, dim_product: DataFrame, dim_customer: DataFrame,
-                   dim_seller: DataFrame, dim_payment: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """The item fact with all eight keys resolved and the mandatory four enforced."""
-    fact = resolve_fact_keys(prepared, dim_product, dim_customer, dim_seller, dim_payment,
-                             dim_date)
-    return guard_mandatory_keys(fact)
+    parts = []
+    for dim, columns in MEMBERS.items():
+        keys = fact.select(F.explode(F.array(*columns)).alias("key")) if len(columns) > 1 else \
+            fact.select(F.col(columns[0]).alias("key"))
+        parts.append(orphan_counts(keys, "key", dims[dim], "surrogate_key")
+                     .select(F.lit(dim).alias("dimension"), F.col("orphans").alias("violations")))
+    return union_all(parts)
+
+
+def require_members(fact: DataFrame, dims: Mapping[str, DataFrame]) -> None:
+    """Raise when an item lacks a mandatory key or names a member that its dimension doesn't hold."""
+    empty = fact.agg(*[F.count_if(F.col(k).isNull()).alias(k) for k in MANDATORY_KEYS]).first().asDict()
+    missing = {r.dimension: r.violations for r in missing_members(fact, dims).collect()}
+    gaps = {name: n for name, n in {**empty, **missing}.items() if n}
+    if gaps:
+        raise UnresolvedKeys(f"fact_sale_item: unresolved keys {gaps}")
 
 
 # ------------------------------------------------------------ order grain

@@ -1,10 +1,8 @@
 """Full refresh of the star schema, audited and published all together.
 
-The build writes every table to a fresh, unpublished segment first. The
-fact is resolved against the *stored* dimensions (read back from their
-segments, which also cuts the lineage), its mandatory keys are counted
-during the write, and constraint and foreign-key audits run on what was
-stored. Only when all of that passes does one commit record publish the six
+The build writes every table to a fresh, unpublished segment first, and every
+later step reads it back from there, which also cuts the lineage. Constraint and
+foreign-key audits run on what was stored. Only when all of that passes does one commit record publish the six
 tables; otherwise nothing changes and readers keep the previous star.
 Quality findings are reported, never blocking.
 """
@@ -14,20 +12,22 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.model import STAR_TABLES
 from starloom.operators.constraints import check_columns, check_predicate, check_unique
-from starloom.operators.joins import orphan_counts
 from starloom.operators.profile import union_all
 from starloom.operators.quality import QualitySuite, dq_report
 from starloom.plans import dimensions as dims
 from starloom.plans import facts
 from starloom.plans.reconcile import CLEANERS, resolve_selection
 from starloom.plans.rules import STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS
+from starloom.session import run_together
 from starloom.sources.reports import save_report
 from starloom.sources.tables import TableStore
 
@@ -42,21 +42,9 @@ STATUS_SCHEMA = T.StructType([
     T.StructField("report_status", T.StringType()),
 ])
 
-# Foreign keys of the fact: (fact column, dimension, dimension key column).
-FACT_FOREIGN_KEYS = (
-    ("product_key", "dim_product", "surrogate_key"),
-    ("customer_key", "dim_customer", "surrogate_key"),
-    ("seller_key", "dim_seller", "surrogate_key"),
-    ("payment_key", "dim_payment", "surrogate_key"),
-    ("purchase_date_key", "dim_date", "surrogate_key"),
-    ("shipping_limit_date_key", "dim_date", "surrogate_key"),
-    ("delivered_date_key", "dim_date", "surrogate_key"),
-    ("estimated_delivery_date_key", "dim_date", "surrogate_key"),
-)
-
 
 class PublishBlocked(RuntimeError):
-    """An audit or mandatory-key check failed; nothing was published."""
+    """An audit failed; nothing was published."""
 
 
 def build_dimensions(rcl: Reconciled, load_date: dt.date) -> dict[str, DataFrame]:
@@ -70,27 +58,52 @@ def build_dimensions(rcl: Reconciled, load_date: dt.date) -> dict[str, DataFrame
     }
 
 
-def fact_inputs(rcl: Reconciled) -> tuple[DataFrame, DataFrame]:
-    """(fact_source, fact_prepared) from the reconciled tables."""
+@dataclass(frozen=True)
+class StoredStar:
+    """Star tables written to segments that no reader sees yet."""
+
+    segments: dict[str, str]
+    rows: dict[str, int]
+    tables: dict[str, DataFrame]
+    fact_source: DataFrame | None = None
+    fact_prepared: DataFrame | None = None
+
+
+def store_star(rcl: Reconciled, store: TableStore, load_date: dt.date, for_report: bool = False) -> StoredStar:
+    """Write the five dimensions and the item fact, each computed once.
+
+    The dimensions and the fact don't need each other's stored rows, so they run together. With
+    ``for_report`` the joined and the prepared rows are stored as well, for the quality report.
+    """
+    write = store.write_segment
+
     source = facts.fact_source(rcl("order_items"), rcl("orders"), rcl("customers"),
                                facts.avg_review_score(rcl("order_reviews")),
                                facts.primary_payment(rcl("order_payments")))
-    return source, facts.fact_prepared(source)
-
-
-def report_sides(rcl: Reconciled, built: Mapping[str, DataFrame],
-                 fact_src: DataFrame, fact_prep: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """(source, transformed as built) inputs of each star table's quality report."""
+    built = build_dimensions(rcl, load_date)
+    built |= {"fact_source": source} if for_report else {
+        "fact_sale_item": facts.fact_sale_item(facts.fact_prepared(source), built["dim_payment"], load_date)}
+    written = run_together({name: partial(write, name, df) for name, df in reversed(built.items())})  # the fact first
+    tables = {name: store.read_segment(name, segment) for name, (segment, _) in written.items()}
+    if not for_report:
+        return StoredStar(*({n: w[k] for n, w in written.items()} for k in (0, 1)), tables)
+
+    written["fact_prepared"] = write("fact_prepared", facts.fact_prepared(tables["fact_source"]))
+    prepared = store.read_segment("fact_prepared", written["fact_prepared"][0])
+    written["fact_sale_item"] = write("fact_sale_item", facts.fact_sale_item(prepared, tables["dim_payment"], load_date))
+    tables["fact_sale_item"] = store.read_segment("fact_sale_item", written["fact_sale_item"][0])
+    return StoredStar({n: written[n][0] for n in STAR_TABLES}, {n: written[n][1] for n in STAR_TABLES},
+                      {n: tables[n] for n in STAR_TABLES}, tables["fact_source"], prepared)
+
+
+def report_sources(rcl: Reconciled) -> dict[str, DataFrame]:
+    """The reconciled rows that each dimension's quality report starts from."""
     return {
-        "dim_date": (dims.observed_dates(rcl("orders"), rcl("order_items")),
-                     dims.dim_rows(built["dim_date"])),
-        "dim_customer": (rcl("customers"), dims.dim_rows(built["dim_customer"])),
-        "dim_seller": (rcl("sellers"), dims.dim_rows(built["dim_seller"])),
-        "dim_product": (dims.product_rows(rcl("products"), rcl("product_category_translation")),
-                        dims.dim_rows(built["dim_product"])),
-        "dim_payment": (rcl("order_payments").select("payment_type", "payment_installments"),
-                        dims.dim_rows(built["dim_payment"])),
-        "fact_sale_item": (fact_src, fact_prep),
+        "dim_date": dims.observed_dates(rcl("orders"), rcl("order_items")),
+        "dim_customer": rcl("customers"),
+        "dim_seller": rcl("sellers"),
+        "dim_product": dims.product_rows(rcl("products"), rcl("product_category_translation")),
+        "dim_payment": rcl("order_payments").select("payment_type", "payment_installments"),
     }
 
 
@@ -108,14 +121,20 @@ def audit_star(stored: Mapping[str, DataFrame]) -> DataFrame:
     for table in ("dim_customer", "dim_seller"):
         parts.append(check_predicate(stored[table], table, "valid_interval", valid_interval)
                      .select("table_name", F.col("rule_name").alias("check"), "violations"))
-    fact = stored["fact_sale_item"]
-    for col, dim, key in FACT_FOREIGN_KEYS:
-        parts.append(orphan_counts(fact, col, stored[dim], key).select(
-            F.lit("fact_sale_item").alias("table_name"),
-            F.lit(f"foreign_key:{col}").alias("check"), F.col("orphans").alias("violations")))
+    parts.append(facts.missing_members(stored["fact_sale_item"], stored).select(
+        F.lit("fact_sale_item").alias("table_name"),
+        F.concat(F.lit("foreign_key:"), "dimension").alias("check"), "violations"))
     return union_all(parts)
 
 
+def require_sound(stored: Mapping[str, DataFrame]) -> None:
+    """Raise with every violated constraint of the stored star tables."""
+    failed = audit_star(stored).where(F.col("violations") > 0).collect()
+    if failed:
+        raise PublishBlocked("constraint audit failed: " + ", ".join(
+            f"{r['table_name']} {r['check']}={r['violations']}" for r in failed))
+
+
 def build_warehouse(spark: SparkSession, rcl: Reconciled, store: TableStore, load_date: dt.date,
                     reports_dir: str,
                     suites: Mapping[str, QualitySuite] = STAR_SUITES) -> DataFrame:
@@ -124,37 +143,20 @@ def build_warehouse(spark: SparkSession, rcl: Reconciled, store: TableStore, loa
     Returns table_name, rows, status ('COMPLETED', or 'FAILED' on every row
     when anything fails) and report_status.
     """
-    segments: dict[str, str] = {}
-    rows: dict[str, int] = {}
+    def report(name: str, source: DataFrame) -> str:
+        if name == "fact_sale_item":
+            found = dq_report(suites[name], star.fact_source, star.fact_prepared, star.tables[name])
+        else:
+            found = dq_report(suites[name], source, dims.dim_rows(star.tables[name]), star.tables[name], star.rows[name])
+        return save_report(found, reports_dir, suites[name].job_name)
+
     try:
-        built = build_dimensions(rcl, load_date)
-        for name, df in built.items():
-            segments[name], rows[name] = store.write_segment(name, df)
-        stored = {n: spark.read.parquet(f"{store.root}/{n}/{s}") for n, s in segments.items()}
-
-        fact_src, fact_prep = fact_inputs(rcl)
-        fact = facts.resolve_fact_keys(fact_prep, stored["dim_product"], stored["dim_customer"],
-                                       stored["dim_seller"], stored["dim_payment"],
-                                       stored["dim_date"])
-        gaps = Observation("mandatory_key_gaps")
-        segments["fact_sale_item"], rows["fact_sale_item"] = store.write_segment(
-            "fact_sale_item", fact.observe(gaps, *facts.mandatory_key_gaps()))
-        facts.require_no_gaps(gaps.get)
-        stored["fact_sale_item"] = spark.read.parquet(
-            f"{store.root}/fact_sale_item/{segments['fact_sale_item']}")
-
-        failed = audit_star(stored).where(F.col("violations") > 0).collect()
-        if failed:
-            raise PublishBlocked("constraint audit failed: " + ", ".join(
-                f"{r['table_name']} {r['check']}={r['violations']}" for r in failed))
-
-        statuses: dict[str, str] = {}
-        for name, (source, transformed) in report_sides(rcl, built, fact_src, fact_prep).items():
-            report = dq_report(suites[name], source, transformed, stored[name])
-            statuses[name] = save_report(report, reports_dir, suites[name].job_name)
-
-        store.commit({n: [segments[n]] for n in STAR_TABLES})
-        result = [(n, rows[n], "COMPLETED", statuses[n]) for n in STAR_TABLES]
+        star = store_star(rcl, store, load_date, for_report=True)
+        sources = {**report_sources(rcl), "fact_sale_item": star.fact_source}
+        done = run_together({"audit": partial(require_sound, star.tables),
+                             **{name: partial(report, name, source) for name, source in sources.items()}})
+        store.commit({n: [star.segments[n]] for n in STAR_TABLES})
+        result = [(n, star.rows[n], "COMPLETED", done[n]) for n in STAR_TABLES]
     except Exception as exc:
         log.error("build_warehouse failed, nothing published: %s", exc)
         return failed_star(spark)
@@ -186,26 +188,32 @@ def reconcile_sources(spark: SparkSession, staging: Callable[[str], DataFrame],
     tables keep their contents. The successful tables are published by one
     commit record at the end. Returns job, table_name, status, rows.
     """
-    jobs = resolve_selection(selection, list(CLEANERS))
-    results = []
-    done: dict[str, list[str]] = {}
-    for job in jobs:
+    def clean(job: str) -> tuple[str | None, int | None]:
         cleaner = CLEANERS[job]
         try:
-            built = cleaner.run(staging(cleaner.source.staging_table))
-            seg, stored = store.write_segment(cleaner.table, built)
+            segment, stored = store.write_segment(cleaner.table, cleaner.run(staging(cleaner.source.staging_table), check_rows=False))
             if stored == 0:
                 raise ValueError(f"{cleaner.table}: no rows to store")
-            done[cleaner.table] = [seg]
-            results.append((job, cleaner.table, "COMPLETED", stored))
+            return segment, stored
         except Exception as exc:
             log.error("reconcile %s failed: %s", job, exc)
-            results.append((job, cleaner.table, "FAILED", None))
-            if fail_fast:
+            return None, None
+
+    jobs = resolve_selection(selection, list(CLEANERS))
+    results: dict[str, tuple[str | None, int | None]] = {}
+    if fail_fast:
+        for job in jobs:
+            results[job] = clean(job)
+            if results[job][0] is None:
                 break
+    else:
+        results = run_together({job: partial(clean, job) for job in jobs})
+    done = {CLEANERS[job].table: [segment] for job, (segment, _) in results.items() if segment}
     if done:
         store.commit(done)
-    return spark.createDataFrame(results, RECONCILE_SCHEMA)
+    return spark.createDataFrame(
+        [(job, CLEANERS[job].table, "COMPLETED" if segment else "FAILED", rows)
+         for job, (segment, rows) in results.items()], RECONCILE_SCHEMA)
 
 
 def stored_reconciled(store: TableStore) -> Reconciled:

@@ -11,8 +11,14 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+Result = TypeVar("Result")
 
 # Settings every job relies on: ANSI casts so overflow fails loudly, UTC so
 # zone-free timestamps never shift, AQE so joins and shuffle partitions adapt
@@ -82,6 +88,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return fallback
 
 
+def run_together(tasks: Mapping[str, Callable[[], Result]], at_once: int = 8) -> dict[str, Result]:
+    """Run independent Spark actions at the same time, so that small ones don't wait for each other.
+
+    Returns the results by name. A failure is raised after all tasks have ended.
+    """
+    within_session = inheritable_thread_target(SparkSession.getActiveSession())
+    with ThreadPoolExecutor(at_once) as pool:
+        started = {name: pool.submit(within_session(task)) for name, task in tasks.items()}
+    return {name: future.result() for name, future in started.items()}
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, never reused folder under the checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")

@@ -122,6 +122,12 @@ class TableStore:
         self._schemas[table] = df.schema.json()
         return seg, int(obs.get["rows"])
 
+    def read_segment(self, table: str, segment: str) -> DataFrame:
+        """The rows of one segment, published or not."""
+        schema = T.StructType.fromJson(json.loads(self._schemas[table])) if table in self._schemas else None
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{self.root}/{table}/{segment}")
+
     def commit(self, changes: Mapping[str, Sequence[str]]) -> None:
         """Make new segment lists current for several tables at once."""
         unknown = [t for t in changes if t not in self._schemas]

@@ -7,30 +7,40 @@ import pytest
 from starloom import jobs
 from starloom.functions.text import clean_city
 from starloom.plans import facts
+from starloom.plans.warehouse import build_warehouse, store_star
 
 
 @pytest.fixture(scope="module")
-def gap(spark, sf001):
+def cleaned(spark, sf001):
+    """The reconciled tables, less one product that was sold."""
     st = jobs.Staged(spark, sf001)
-    sold = st.fact_prepared().select("product_natural_key").first()[0]
-    products = st.dim("dim_product").where(f"natural_key != '{sold}'")
-    fact = facts.fact_sale_item(st.fact_prepared(), products, st.dim("dim_customer"), st.dim("dim_seller"),
-                                st.dim("dim_payment"), st.dim("dim_date"))
-    return st, fact
+    st.store(*jobs.STAR_JOBS)
+    sold = st.rcl("order_items").groupBy("product_id").count().orderBy("count", "product_id").first()[0]
+    tables = {entity: st.rcl(entity) for entity in jobs.STAR_JOBS}
+    tables["products"] = tables["products"].where(f"product_id != '{sold}'")
+    return tables.__getitem__
 
 
-@pytest.mark.parametrize("report", ["sales_by_region_year", "geo_rollup", "allocate_payment"])
-def test_reports_fail_on_a_missing_product(gap, report):
-    st, fact = gap
-    inputs = {"sales_by_region_year": lambda: (st.dim("dim_customer"), st.dim("dim_date")),
-              "geo_rollup": lambda: (st.dim("dim_customer"),), "allocate_payment": lambda: (st.rcl("order_payments"),)}
-    with pytest.raises(Exception, match="unresolved mandatory keys product_key"):
-        getattr(facts, report)(fact, *inputs[report]()).collect()
+def test_a_missing_product_is_named_and_counted(spark, cleaned):
+    star = store_star(cleaned, jobs.run_store(spark, "gap")[1], jobs.LOAD_DATE)
+    facts.require_members(star.tables["fact_sale_item"].limit(0), star.tables)
+    with pytest.raises(facts.UnresolvedKeys, match=r"\{'dim_product': 1\}"):
+        facts.require_members(star.tables["fact_sale_item"], star.tables)
+
 
+def test_a_missing_product_blocks_publishing_and_keeps_the_previous_star(spark, sf001, cleaned):
+    run, store = jobs.run_store(spark, "gap_build")
+    store.overwrite("fact_sale_item", spark.createDataFrame([("before",)], "natural_key string"))
+    status = build_warehouse(spark, cleaned, store, jobs.LOAD_DATE, f"{run}/reports").collect()
+    assert {(r.status, r.rows, r.report_status) for r in status} == {("FAILED", None, None)} and len(status) == 6
+    assert [tuple(r) for r in store.read("fact_sale_item").collect()] == [("before",)]
 
-def test_gaps_are_named_with_their_counts():
-    with pytest.raises(facts.UnresolvedKeys, match=r"\{'product_key': 3\}"):
-        facts.require_no_gaps({"product_key": 3, "seller_key": 0})
+
+@pytest.mark.parametrize("report", ["sales_by_region_year", "geo_rollup", "allocate_payment"])
+def test_reports_fail_on_a_missing_product(spark, sf001, cleaned, monkeypatch, report):
+    monkeypatch.setattr(jobs.Staged, "rcl", lambda self, entity: cleaned(entity))
+    with pytest.raises(facts.UnresolvedKeys, match="dim_product"):
+        getattr(jobs, report)(spark, sf001)
 
 
 def test_dotted_capital_folds_to_plain_letters(spark):

@@ -21,9 +21,9 @@ def test_job_matches_reference_sql(spark, sf001, name):
 
 
 def test_sales_totals_equal_the_whole_fact(spark, sf001):
-    st = jobs.Staged(spark, sf001)
-    fact = st.fact_sale_item()
-    sales = jobs.facts.sales_by_region_year(fact, st.dim("dim_customer"), st.dim("dim_date"))
+    star = jobs.stored_star(spark, sf001)
+    fact = star["fact_sale_item"]
+    sales = jobs.facts.sales_by_region_year(fact, star["dim_customer"], star["dim_date"])
     by_group = sales.agg(F.sum("items").alias("n"), F.sum("revenue").alias("r"),
                          F.sum("freight").alias("f")).first()
     whole = fact.agg(F.sum("item_count").alias("n"), F.sum("price").alias("r"),
@@ -32,7 +32,7 @@ def test_sales_totals_equal_the_whole_fact(spark, sf001):
 
 
 def test_fact_keys_unique_and_mandatory_keys_resolve(spark, sf001):
-    fact = jobs.Staged(spark, sf001).fact_sale_item()
+    fact = jobs.fact_sale_item(spark, sf001)
     assert fact.count() == fact.select("natural_key").distinct().count()
     for k in ("product_key", "customer_key", "seller_key", "purchase_date_key"):
         assert fact.where(f"{k} IS NULL").count() == 0
