@@ -22,7 +22,7 @@ from starloom.operators.profile import union_all
 from starloom.operators.quality import dq_report, scorecard
 from starloom.operators.rules import count_rules, domain_violation, extra_metrics, range_violation
 from starloom.plans import dimensions as dims
-from starloom.plans import facts, history, sales
+from starloom.plans import activity, facts, history, sales
 from starloom.plans.reconcile import CLEANERS, cleansing_counters as counters_of
 from starloom.plans.rules import (DOMAIN_RULES, DQ_FACT_ORDER, DQ_RCL_ORDERS, EXTRA_ORDER_METRICS,
                                   RANGE_RULES, STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS)
@@ -616,3 +616,31 @@ def rejected_sale_items(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'rejected_sale_items')}/rejected_sale_items"
     found.write.parquet(path)
     return spark.read.schema(found.schema).parquet(path)
+
+
+def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance and freight from each seller region to each customer region."""
+    st = Staged(spark, folder)
+    return activity.shipping_lanes(st.star(), st.rcl("orders"), st.rcl("customers"), st.rcl("sellers"),
+                                   geolocation_zip_centroids(spark, folder))
+
+
+def seller_sales_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of selling days of each seller and the pauses between them."""
+    return activity.seller_sales_streaks(stored_star(spark, folder))
+
+
+def seller_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Open and overdue orders per seller and day."""
+    return activity.seller_backlog_daily(stored_star(spark, folder))
+
+
+def active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers of the last 1, 7, 30 and 365 days, from stored daily summaries."""
+    return activity.active_buyers(_stored(spark, "daily_buyers", activity.daily_buyers(stored_star(spark, folder))))
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's item value against its payments."""
+    st = Staged(spark, folder)
+    return activity.payment_reconciliation(st.rcl("order_items"), st.rcl("order_payments"))
