@@ -7,21 +7,21 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import col_of, strip_text
 
-# A real calendar date, alone or followed by a space or 'T' and a time of day
-# with an optional fraction. Bare years and other layouts do not match.
-TIMESTAMP_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?$"
-)
+# A real calendar date, alone or followed by a space or 'T' and a time of day.
+# Bare years and other layouts do not match.
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}%s)?$"
+FRACTION = r"(\.[0-9]{1,9})?"
 
 
-def parse_timestamp(c: str | Column) -> Column:
+def parse_timestamp(c: str | Column, fractions: bool = False) -> Column:
     """Text to ``timestamp_ntz`` row by row; anything invalid gives NULL.
 
     The pattern rejects layouts Spark's cast would accept (bare years, short
     dates); the cast then rejects impossible dates such as 2023-02-30.
+    ``fractions`` allows a fraction of a second.
     """
     t = strip_text(col_of(c))
-    return F.when(t.rlike(TIMESTAMP_PATTERN), t.try_cast("timestamp_ntz"))
+    return F.when(t.rlike(TIMESTAMP_PATTERN % (FRACTION if fractions else "")), t.try_cast("timestamp_ntz"))
 
 
 def to_day(c: str | Column) -> Column:

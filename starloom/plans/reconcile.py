@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,7 +96,7 @@ def rcl_orders(stg: DataFrame) -> DataFrame:
     out = stg.select(
         *_ids(["order_id", "customer_id"], "rcl_orders"),
         normalize_label("order_status", UNKNOWN, "lower").alias("order_status"),
-        *[parse_timestamp(c).alias(c) for c in ORDER_TIMESTAMPS])
+        *[parse_timestamp(c, fractions=True).alias(c) for c in ORDER_TIMESTAMPS])
     return dedup_exact(out)
 
 
@@ -248,7 +249,7 @@ CLEANERS: dict[str, Cleaner] = {c.entity: c for c in (
             {"seller_city": UNKNOWN, "seller_state": UNKNOWN_STATE},
             {"seller_state": _state_check("seller_state")}),
     Cleaner("orders", rcl_orders, {"order_status": UNKNOWN},
-            {c: _parse_check(c, parse_timestamp) for c in ORDER_TIMESTAMPS}),
+            {c: _parse_check(c, partial(parse_timestamp, fractions=True)) for c in ORDER_TIMESTAMPS}),
     Cleaner("order_items", rcl_order_items, {}, {
         "order_item_id": _parse_check("order_item_id"),
         "shipping_limit_date": _parse_check("shipping_limit_date", parse_timestamp),

@@ -15,7 +15,8 @@ from starloom.model import NULL_TOKENS, PAYMENT_TYPES, REGION_STATES, STATE_CODE
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 _WS = "'" + WHITESPACE_CHARS.replace("'", "''") + "'"
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-_TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?"
+_TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}%s)?"
+_FRACTION = r"(\.[0-9]{1,9})?"
 
 
 def nt(c: str) -> str:
@@ -32,9 +33,9 @@ def num(c: str) -> str:
     return f"(CASE WHEN regexp_full_match({t}, '{_NUM}') THEN CAST({t} AS DECIMAL(38,18)) END)"
 
 
-def ts(c: str) -> str:
+def ts(c: str, fraction: str = "") -> str:
     t = tr(nt(c))
-    return f"(CASE WHEN regexp_full_match({t}, '{_TS}') THEN try_cast({t} AS TIMESTAMP) END)"
+    return f"(CASE WHEN regexp_full_match({t}, '{_TS % fraction}') THEN try_cast({t} AS TIMESTAMP) END)"
 
 
 def label(c: str, default: str, case: str) -> str:
@@ -77,11 +78,11 @@ def uuid_of(*parts: str) -> str:
 RECONCILED_ORDERS_SQL = f"""
 SELECT DISTINCT {tr(nt('order_id'))} AS order_id, {tr(nt('customer_id'))} AS customer_id,
   {label('order_status', 'unknown', 'lower')} AS order_status,
-  {ts('order_purchase_timestamp')} AS order_purchase_timestamp,
-  {ts('order_approved_at')} AS order_approved_at,
-  {ts('order_delivered_carrier_date')} AS order_delivered_carrier_date,
-  {ts('order_delivered_customer_date')} AS order_delivered_customer_date,
-  {ts('order_estimated_delivery_date')} AS order_estimated_delivery_date
+  {ts('order_purchase_timestamp', _FRACTION)} AS order_purchase_timestamp,
+  {ts('order_approved_at', _FRACTION)} AS order_approved_at,
+  {ts('order_delivered_carrier_date', _FRACTION)} AS order_delivered_carrier_date,
+  {ts('order_delivered_customer_date', _FRACTION)} AS order_delivered_customer_date,
+  {ts('order_estimated_delivery_date', _FRACTION)} AS order_estimated_delivery_date
 FROM stg_orders"""
 
 RECONCILED_ORDER_ITEMS_SQL = f"""

@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.profile import union_all
@@ -41,10 +42,10 @@ class StreamSource:
 FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
-def _land(src: StreamSource, files: DataFrame, folder: str) -> None:
-    """Write the records of some files to ``folder``, replacing what an interrupted run left there.
+def _land(src: StreamSource, files: DataFrame, folder: str, ledger: str) -> None:
+    """Write the records of some files to ``folder`` and each file's number of records to ``ledger``.
 
-    Columns are found by header name, so files are read together only where their headers agree.
+    Both replace what an interrupted run of the same batch left there, so a repeated batch counts once. Columns are found by header name, so files are read together only where their headers agree.
     """
     spark = files.sparkSession
     layouts: dict[tuple[str, ...], list[str]] = {}
@@ -53,6 +54,13 @@ def _land(src: StreamSource, files: DataFrame, folder: str) -> None:
     if layouts:
         union_all([scan_csv(spark, paths, src.columns, src.multiline, with_file=True)
                    for paths in layouts.values()]).write.mode("overwrite").parquet(folder)
+        records = csv_reader(spark, src.multiline).csv([path for paths in layouts.values() for path in paths]) \
+            .groupBy(F.col("_metadata.file_name").alias("source_file")).agg(F.count("*").alias("n"))
+        names = spark.createDataFrame([(path.rsplit("/", 1)[-1],) for paths in layouts.values() for path in paths],
+                                      "source_file string")
+        names.join(records, "source_file", "left").select(
+            "source_file", F.coalesce("n", F.lit(0)).cast("long").alias("rows_expected")) \
+            .write.mode("overwrite").parquet(ledger)
 
 
 def run_once(spark: SparkSession, src: StreamSource, output: str, checkpoint: str) -> None:
@@ -60,7 +68,7 @@ def run_once(spark: SparkSession, src: StreamSource, output: str, checkpoint: st
     arrived = spark.readStream.format("binaryFile").schema(FILES).option("maxFileAge", "36500d") \
         .load(src.folder).select("path")
     query = (arrived.writeStream.option("checkpointLocation", checkpoint)
-             .foreachBatch(lambda files, batch: _land(src, files, f"{output}/batch={batch}"))
+             .foreachBatch(lambda files, batch: _land(src, files, f"{output}/batch={batch}", f"{output}_ledger/batch={batch}"))
              .trigger(availableNow=True).queryName(f"ingest_{src.name}_{uuid.uuid4().hex[:8]}")
              .start())
     query.awaitTermination()
@@ -132,3 +140,23 @@ def staged_rows(spark: SparkSession, src: StreamSource, state: IngestState) -> D
             raise
         return spark.createDataFrame([], schema)  # no file has arrived yet
 
+
+def ingest_audit(spark: SparkSession, src: StreamSource, state: IngestState) -> DataFrame:
+    """Per streamed file: its records, how many of them are staged, and its status, as ``load_audit`` reports them."""
+    loc = state.locations(src.name)
+    try:
+        ledger = spark.read.schema("source_file string, rows_expected long").parquet(f"{loc[1]}_ledger") if loc else None
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None  # no file has arrived yet
+    if ledger is None:
+        ledger = spark.createDataFrame([], "source_file string, rows_expected long")
+    staged = staged_rows(spark, src, state).groupBy("source_file").agg(F.count("*").alias("rows_loaded"))
+    files = ledger.groupBy("source_file").agg(F.sum("rows_expected").alias("rows_expected")) \
+        .join(staged, "source_file", "left").withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
+    error = F.when(F.col("rows_expected") == 0, "header only, no records") \
+        .when(F.col("rows_loaded") != F.col("rows_expected"), "not all records are staged")
+    return files.select("source_file", "rows_expected", "rows_loaded",
+                        F.when(error.isNull(), "COMPLETED").otherwise("FAILED").alias("status"),
+                        error.alias("error_message"))

@@ -92,3 +92,9 @@ def test_keys_are_stable_and_null_visible(spark):
     assert out[2].n is None
     again = df.repartition(3).select(surrogate_key("t", "a", "b").alias("k")).collect()
     assert sorted(r.k for r in again) == sorted(keys)
+
+
+def test_fractions_of_a_second_only_where_allowed(spark):
+    times = spark.createDataFrame([("2023-01-02 03:04:05.6",), ("2023-01-02 03:04:05",), ("2023-02-30",)], "t string")
+    plain, exact = (times.select(parse_timestamp("t", fractions=f)).collect() for f in (False, True))
+    assert [r[0] is None for r in plain] == [True, False, True] and [r[0] is None for r in exact] == [False, False, True]

@@ -13,7 +13,7 @@ from starloom.session import new_run_dir
 from starloom.sources.csv import BOM, profile_csv, scan_csv
 from starloom.sources.staging import LoadHistory, SourceFile, load_audit, stage_sources
 from starloom.sources.tables import TableStore
-from starloom.streaming.ingest import IngestState, StreamSource, reload_source, resumable_ingest
+from starloom.streaming.ingest import IngestState, StreamSource, ingest_audit, reload_source, resumable_ingest
 
 COLS = ("order_id", "note")
 
@@ -104,3 +104,32 @@ def test_old_and_reordered_files_land_once(spark, tmp_path):
     for _ in range(2):
         rows = resumable_ingest(spark, src, state).collect()
         assert sorted((r.a, r.b, r.source_file) for r in rows) == [("1", "2", "new.csv"), ("3", "4", "old.csv")]
+
+
+def test_audit_counts_what_staging_holds_after_a_failed_reload(spark):
+    run = _local_run(spark, "test_reload")
+    path = _write(f"{run}/a.csv", "order_id,note\no1,a\no2,b\n")
+    manifest = {"a": SourceFile(path, "stg_a", COLS)}
+    store = TableStore(spark, f"{run}/staging", fresh=True)
+    history = LoadHistory(store)
+    stage_sources(spark, manifest, store, None, history)
+    _write(path, "order_id\no1\n")
+    stage_sources(spark, manifest, store, None, history)
+    row = load_audit(history).first()
+    assert (row.rows_expected, row.rows_loaded, row.status) == (1, 2, "FAILED") and "note" in row.error_message
+
+
+def test_streamed_files_are_audited_once(spark, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    src = StreamSource("orders", str(arrivals), COLS)
+    state = IngestState(TableStore(spark, str(tmp_path / "state"), fresh=True))
+    assert ingest_audit(spark, src, state).count() == 0
+    (arrivals / "f1.csv").write_text('order_id,note\no1,"two\nlines"\no1,a\n')
+    (arrivals / "f2.csv").write_text("order_id,note\n")
+    for _ in range(2):
+        resumable_ingest(spark, src, state)
+    (arrivals / "f3.csv").write_text("note,order_id\nx,o3\n")
+    resumable_ingest(spark, src, state)
+    assert {tuple(r)[:4] for r in ingest_audit(spark, src, state).collect()} == {
+        ("f1.csv", 2, 2, "COMPLETED"), ("f2.csv", 0, 0, "FAILED"), ("f3.csv", 1, 1, "COMPLETED")}
