@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"<]*\"|'[^'<]*'|[^'\"<>])*)>|[^<]+|<", re.S | re.I)
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'<>][^\s<>]*)|[^<>])*+)>|[^<]+|<", re.S | re.I)
 NAMES = re.compile(r"\b(?:class|id|role|aria-label)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
@@ -38,6 +38,8 @@ FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|gdpr|header|masthead"
     r"|menu|modal|nav\w*|newsletter|notice|pagination|popup|promo\w*|recommend\w*|related|replies|share|sharing|sidebar"
     r"|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-]|\d)", re.I)
+#: Inside the article only these names mean that a part is not the article's own text.
+FOREIGN_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|replies|sponsor\w*)(?:$|[\s_-]|\d)", re.I)
 ARTICLE_TAGS = {"article", "main"}
 #: Blocks that may join the text although their parent holds the whole page.
 TEXT_TAGS = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd", "blockquote", "pre", "td", "th", "figcaption"}
@@ -60,8 +62,9 @@ class Paths:
             self.parent.append(parent)
             self.tag.append(tag)
             # A header inside an article holds its heading; elsewhere it is the page's.
+            known = FOREIGN_NAMES if self.article[parent] else FURNITURE_NAMES
             own = tag in FURNITURE_TAGS or tag == "header" and not self.article[parent] \
-                or tag not in ("html", "body", *ARTICLE_TAGS) and bool(FURNITURE_NAMES.search(names))
+                or tag not in ("html", "body", *ARTICLE_TAGS) and bool(known.search(names))
             self.furniture.append(self.furniture[parent] or own)
             self.article.append(self.article[parent] or tag in ARTICLE_TAGS)
         return self.numbers[key]
