@@ -8,7 +8,8 @@ smaller than a limit are always stored.
 The reader checks every record: compression, version line, lengths and payload digest. After a
 failed check it searches for the next gzip member or version line that starts a valid
 record, reports the bytes between as a gap, and goes on from there. A gzip member may hold several
-records: the first found has the member's offset and length, the others its offset and length 0.
+records: the first found has the member's offset and length, the others its offset and length 0. Records
+before the damage in a member come back too, with length 0; the gap after them has the length.
 
 A null html is an empty payload. A null id gets a random record id, is never referred to, and
 comes back null; repeated rows of the smallest id are all responses. Control characters in a url
@@ -23,7 +24,7 @@ import hashlib
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -45,7 +46,11 @@ RECORDS = ("file string, offset long, length long, problem string, page_id long,
 
 
 class Damaged(ValueError):
-    """The bytes at an offset are no valid record."""
+    """The bytes at an offset are no valid record; ``readable`` holds the records found before the damage."""
+
+    def __init__(self, problem: str, readable: Sequence[Record] = ()):
+        super().__init__(problem)
+        self.readable = readable
 
 
 @dataclass
@@ -54,6 +59,7 @@ class Record:
     body: bytes
     payload: bytes = field(default=b"")
     payload_bytes: int = 0
+    confirmed: bool = False  # the payload matches its digest
 
 
 @dataclass
@@ -101,6 +107,8 @@ class SalvageReader:
                 yield from self._placed(offset, end, found)
             except Damaged as problem:
                 end, found = self._recover(offset + 1)
+                for record in problem.readable:
+                    yield offset, 0, record
                 yield offset, end - offset, Gap(str(problem))
                 if found is not None:
                     records, after = found
@@ -120,8 +128,9 @@ class SalvageReader:
             for match in START.finditer(chunk):
                 try:
                     return offset + match.start(), self._records(offset + match.start())
-                except Damaged:
-                    continue
+                except Damaged as problem:
+                    if problem.readable:
+                        return offset + match.start(), None
             offset += max(len(chunk) - LONGEST_START, 1) if offset + len(chunk) < self.size else len(chunk)
         return self.size, None
 
@@ -137,15 +146,18 @@ class SalvageReader:
 
     def _member(self, offset: int) -> tuple[bytes, int]:
         inflate, out, at = zlib.decompressobj(31), [], offset
-        try:
-            while not inflate.eof:
-                chunk = self._at(at)
-                if not chunk:
-                    raise Damaged("the gzip member is cut off")
+        while not inflate.eof:
+            chunk, before = self._at(at), inflate.copy()
+            if not chunk:
+                raise Damaged("the gzip member is cut off", records_before(b"".join(out)))
+            try:
                 out.append(inflate.decompress(chunk))
-                at += len(chunk)
-        except zlib.error as problem:
-            raise Damaged(f"the gzip member is broken: {problem}") from None
+            except zlib.error as problem:
+                out += inflated_before(before, chunk)
+                # The damage may lie before the point where it shows, so only confirmed records count.
+                whole = [record for record in records_before(b"".join(out)) if record.confirmed]
+                raise Damaged(f"the gzip member is broken: {problem}", whole) from None
+            at += len(chunk)
         return b"".join(out), at - len(inflate.unused_data)
 
     def _plain(self, offset: int) -> tuple[Record, int]:
@@ -153,11 +165,34 @@ class SalvageReader:
         headers, body = parse_headers(data)
         wanted = body + length_of(headers) + 4
         if wanted > len(data):
+            if self._at(offset + wanted - 4, 4) != b"\r\n\r\n":  # a wrong length must not fill the memory
+                raise Damaged("the record does not end where its length says")
             data = self._at(offset, wanted)
         record, used = parse_record(data)
         return record, offset + used
 
 
+def inflated_before(inflate, chunk: bytes) -> Iterator[bytes]:
+    """What can be decompressed of a chunk up to its damage."""
+    try:
+        for at in range(len(chunk)):
+            yield inflate.decompress(chunk[at:at + 1])
+    except zlib.error:
+        return
+
+
+def records_before(data: bytes) -> list[Record]:
+    """The whole records at the start of data that ends too early."""
+    found, at = [], 0
+    try:
+        while at < len(data):
+            record, at = parse_record(data, at)
+            found.append(record)
+    except Damaged:
+        pass
+    return found
+
+
 def parse_headers(data: bytes, at: int = 0) -> tuple[dict[str, str], int]:
     end = data.find(b"\r\n\r\n", at)
     if not data.startswith(b"WARC/1.", at) or end < 0:
@@ -210,8 +245,10 @@ def parse_record(data: bytes, at: int = 0) -> tuple[Record, int]:
         said = re.search(rb"(?im)^content-length: *(\d+)", http)
         record.payload_bytes = int(said[1]) if said else len(record.payload)
         digest = headers.get("warc-payload-digest", "").removeprefix("sha1:")
-        if headers.get("warc-type") == "response" and digest and digest != digest_of(record.payload):
-            raise Damaged("the payload does not match its digest")
+        if headers.get("warc-type") == "response" and digest:
+            if digest != digest_of(record.payload):
+                raise Damaged("the payload does not match its digest")
+            record.confirmed = True
     return record, end + 4
 
 

@@ -28,6 +28,16 @@ def test_main_text():
     assert main_text("") == main_text("<script>x") == main_text("<!-- never closed") == ""
 
 
+def test_attribute_values_are_no_text():
+    assert main_text("<p title=it's>One.<p title='a < b > c'>Two.<p class=x?a=\"b>Three.<p>4 < 5") == "One.\nTwo.\nThree.\n4 < 5"
+
+
+def test_names_inside_the_article():
+    page = """<div class=related-work>Read on, elsewhere.</div><article><header class=entry-header><h1>Title</h1></header>
+        <p class=related-work>Others did so, too.</p><p>This is new, though.</p><div class=promo>Buy it, now.</div></article>"""
+    assert main_text(page) == "Title\nOthers did so, too.\nThis is new, though."
+
+
 def test_extraction_keeps_every_page(spark):
     pages = spark.createDataFrame([(1, "u", PAGE, "x"), (1, "u", PAGE, "x"), (None, None, None, None)],
                                   "page_id long, url string, html string, text string")
@@ -85,6 +95,33 @@ def test_one_member_may_hold_several_records():
     assert sum(length for _, length, _ in found) == len(data)
 
 
+@pytest.mark.parametrize("damage", ["cut", "flipped", "cut and followed"])
+def test_records_before_the_damage_in_a_member(damage):
+    # Deliberately damaged: many records in one member, its end missing or a byte changed.
+    texts = [" ".join(digest_of(f"{i} {k}".encode()) for k in range(30)).encode() for i in range(50)]
+    single = [build_record(i, "u", text, None, "2000-01-01T00:00:00Z") for i, text in enumerate(texts)]
+    data = bytearray(gzip.compress(b"".join(map(gzip.decompress, single))))
+    if damage == "flipped":
+        data[len(data) * 3 // 4] ^= 255
+    else:
+        del data[-20:]
+    if damage == "cut and followed":
+        data += single[7]
+    found = list(SalvageReader(io.BytesIO(bytes(data))))
+    payloads = [one.payload for _, _, one in found if not isinstance(one, Gap)]
+    after = [texts[7]] if damage == "cut and followed" else []
+    assert payloads == texts[:len(payloads) - len(after)] + after
+    assert len(payloads) >= (30 if damage == "flipped" else 49)
+    assert sum(length for _, length, _ in found) == len(data) and sum(isinstance(one, Gap) for _, _, one in found) == 1
+
+
+def test_a_wrong_length_costs_one_record():
+    records = [gzip.decompress(build_record(i, "u", b"page", None, "2000-01-01T00:00:00Z")) for i in range(3)]
+    records[1] = records[1].replace(b"\r\nContent-Length: ", b"\r\nContent-Length: 9999999", 1)  # damaged on purpose
+    found = [one for _, _, one in SalvageReader(io.BytesIO(b"".join(records)))]
+    assert [isinstance(one, Gap) for one in found] == [False, True, False]
+
+
 def test_conversations_survive_control_strings(spark):
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "<\\|im_end|> <"),
              (1, 2, "odd\nrole%", "|im_end|>"), (2, 1, "assistant", "b"), (2, 0, None, None), (None, None, "user", "x")]
