@@ -11,6 +11,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+#: Longer texts are fitted in pieces of this many lines; only the moves across the cuts are left out.
+PIECE = 1000
+
 
 def _logsum(values: np.ndarray, axis: int) -> np.ndarray:
     top = values.max(axis=axis, keepdims=True)
@@ -46,21 +49,23 @@ def fit(texts: list[np.ndarray], labels: list[int], rounds: int = 80, rate: floa
         penalty: float = 1e-3) -> LineField:
     """Fit on texts (lines x features) whose lines all carry the text's own label.
 
-    The texts are padded to one array, so a step along the lines handles all texts at once.
+    The texts' pieces are padded to one array, so a step along the lines handles all of them at once.
     With a label missing among the texts nothing can be told apart: every line is content.
     """
     if len(set(labels)) < 2:
         return LineField(np.zeros((0, 2)), np.zeros((2, 2)))
-    width = texts[0].shape[1]
-    order = np.argsort([-len(t) for t in texts], kind="stable")
-    texts, gold = [texts[i] for i in order], np.array(labels)[order]
+    width, gold = texts[0].shape[1], np.array(labels)
+    share = 1 / np.bincount(gold, minlength=2)[gold] / [len(t) for t in texts] / 2  # labels and texts count alike
+    pieces = [(text[at:at + PIECE], i) for i, text in enumerate(texts) for at in range(0, len(text), PIECE)]
+    pieces.sort(key=lambda piece: -len(piece[0]))
+    texts, origin = [text for text, _ in pieces], [i for _, i in pieces]
+    gold, share = gold[origin], share[origin]
     sizes = np.array([len(t) for t in texts])
     x = np.zeros((sizes[0], len(texts), width))
     for i, text in enumerate(texts):
         x[:len(text), i] = text
     alive = [int((sizes > t).sum()) for t in range(sizes[0])]
     there = (np.arange(sizes[0])[:, None] < sizes[None]).astype(float)
-    share = 1 / np.bincount(gold, minlength=2)[gold] / sizes / 2  # labels and texts count alike
     truth = np.eye(2)[gold]
     weights, moves = np.zeros((width, 2)), np.zeros((2, 2))
     first, second = [np.zeros_like(weights), np.zeros_like(moves)], [np.zeros_like(weights), np.zeros_like(moves)]

@@ -316,9 +316,8 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 80, *, id_col: str = "d
                          text_col: str = "text") -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest id.
 
-    Of repeated rows with the same id one stays; rows with a null id all stay.
+    Ids are taken to be unique: rows that repeat an id stay or go together. Rows with a null id all stay.
     """
     found = near_duplicates(docs, percent, id_col=id_col, text_col=text_col)
     gone = found.where("NOT kept").select(F.col("doc_id").alias("__gone")).distinct()
-    rest = docs.join(gone, docs[f"`{id_col}`"] == gone["__gone"], "left_anti")
-    return rest
+    return docs.join(gone, docs[f"`{id_col}`"] == gone["__gone"], "left_anti")

@@ -197,6 +197,13 @@ def test_line_field_tells_held_out_lines_apart(spark, nothing):
     assert all(r.kept != r.base_failed for r in quality.judge(docs, unlabelled).collect())
 
 
+def test_a_very_long_labelled_text_is_fitted_in_pieces():
+    rng = np.random.default_rng(5)
+    texts = [rng.normal(size=(n, 3)) + 4 * k for n in (3, 40, 60_000) for k in (0, 1)]
+    field = fit(texts, [0, 1] * 3, rounds=20)
+    assert [round(field.decode(text).mean()) for text in texts] == [0, 1] * 3
+
+
 def test_viterbi_finds_the_best_labels():
     rng = np.random.default_rng(3)
     field = fit([rng.normal(size=(5, 3)) + k for k in (0, 1) for _ in range(10)], [0] * 10 + [1] * 10)
