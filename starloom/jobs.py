@@ -23,7 +23,7 @@ from starloom.operators.quality import dq_report, scorecard
 from starloom.operators.rules import count_rules, domain_violation, extra_metrics, range_violation
 from starloom.plans import dimensions as dims
 from starloom.plans import activity, facts, history, sales
-from starloom.plans.reconcile import CLEANERS, cleansing_counters as counters_of
+from starloom.plans.reconcile import CLEANERS, cleansing_counters as counters_of, order_columns
 from starloom.plans.rules import (DOMAIN_RULES, DQ_FACT_ORDER, DQ_RCL_ORDERS, EXTRA_ORDER_METRICS,
                                   RANGE_RULES, STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS)
 from starloom.plans.warehouse import build_warehouse as build_star
@@ -33,7 +33,8 @@ from starloom.session import new_run_dir, run_together
 from starloom.sources.csv import export_csv, read_exported_csv
 from starloom.sources.jdbc import embedded_database_url, read_table_parallel, write_table
 from starloom.sources.reports import read_reports, save_report
-from starloom.sources.tables import TableStore, read_staged, staged_has_rows
+from starloom.sources.tables import TableStore, read_staged, staged_has_rows, stream_staged
+from starloom.streaming.hourly_orders import follow_orders, hourly_orders
 
 # The load date of the first build, and of the later customer extract.
 LOAD_DATE = dt.date(2026, 1, 1)
@@ -644,3 +645,10 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's item value against its payments."""
     st = Staged(spark, folder)
     return activity.payment_reconciliation(st.rcl("order_items"), st.rcl("order_payments"))
+
+
+def hourly_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per purchase hour, with late arrivals apart, from the orders read as a stream."""
+    output = new_run_dir(spark, "hourly_orders")
+    follow_orders(order_columns(stream_staged(spark, folder, "stg_orders")), output)
+    return hourly_orders(spark, output)

@@ -91,13 +91,17 @@ ORDER_TIMESTAMPS = ("order_purchase_timestamp", "order_approved_at",
                     "order_estimated_delivery_date")
 
 
-def rcl_orders(stg: DataFrame) -> DataFrame:
-    """Orders: trimmed ids, status defaulted and lower-cased, five timestamps."""
-    out = stg.select(
+def order_columns(stg: DataFrame) -> DataFrame:
+    """Orders, row by row: trimmed ids, status defaulted and lower-cased, five timestamps."""
+    return stg.select(
         *_ids(["order_id", "customer_id"], "rcl_orders"),
         normalize_label("order_status", UNKNOWN, "lower").alias("order_status"),
         *[parse_timestamp(c, fractions=True).alias(c) for c in ORDER_TIMESTAMPS])
-    return dedup_exact(out)
+
+
+def rcl_orders(stg: DataFrame) -> DataFrame:
+    """Cleaned orders without exact copies."""
+    return dedup_exact(order_columns(stg))
 
 
 def rcl_order_items(stg: DataFrame) -> DataFrame:

@@ -34,6 +34,24 @@ def read_staged(spark: SparkSession, folder: str, table: str,
     return df.select(*[null_tokens_to_null(c).alias(c) for c in cols])
 
 
+def stream_staged(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The same table as a stream of arriving files, however old they are."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    pattern = path.removesuffix("parquet") + "[p]arquet"  # a stream reads a single file only by a pattern
+    df = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFileAge", "36500d").parquet(pattern)
+    return df.select(*[null_tokens_to_null(c).alias(c) for c in df.columns])
+
+
+def read_if_any(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """A Parquet folder's rows; none while nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def staged_has_rows(spark: SparkSession, folder: str, table: str) -> bool:
     """True when the staged table holds a row; reads one row of the raw scan."""
     return not spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").isEmpty()
