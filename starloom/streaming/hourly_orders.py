@@ -6,62 +6,59 @@ table of their own. Whether an order is late depends on its own two times only,
 change with the order of the rows, their split into deliveries or a restart.
 
 An order may be sent again. Only its row with the earliest arrival counts, and a re-sent row can turn up
-at any time, so the stream's state keeps two times for every order. Each batch writes what it
-changed: +1 for a row that counts from now on, -1 for the row it replaces. A repeated batch
-replaces its own files. The reports add these changes up.
+at any time, so the stream's state keeps a few times for every order. Each batch writes the rows that count
+from now on, and what this changes: +1 for such a row, -1 for the row it replaces. Replaced rows are looked up
+among the earlier batches, which are read only when a batch replaces any. A repeated batch
+replaces its own files. The reports add the changes up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from starloom.sources.tables import read_if_any
 
 #: From an hour's start until its orders count as late: the hour itself and two days.
 LATE_AFTER = "INTERVAL 49 HOURS"
-TIMES = "arrived string, purchased string"
+COUNTED = "order_id string, arrived timestamp_ntz, purchased timestamp_ntz, replaces boolean"
 HOURS = "hour timestamp_ntz, orders long, late_orders long"
 LATE = "order_id string, arrived timestamp_ntz, purchased timestamp_ntz, hour timestamp_ntz, change int"
 
 
-def count_once(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What an order's new rows change; times are ISO texts, which sort as the times do."""
-    first = min(row for rows in batches for row in zip(rows["arrived"], rows["purchased"]))
-    counted = tuple(state.get) if state.exists else None
-    if counted is None or first < counted:
-        state.update(first)
-        changes = [(*key, *first, 1)] + ([(*key, *counted, -1)] if counted else [])
-        yield pd.DataFrame(changes, columns=["order_id", "arrived", "purchased", "change"])
-
-
 def follow_orders(orders: DataFrame, output: str) -> None:
     """Count the rows of a stream of cleaned orders that have arrived since the last run, then stop.
 
     ``output`` holds the progress and the results. Rows without a purchase or approval time are left out.
     """
-    times = orders.select("order_id", F.col("order_approved_at").cast("string").alias("arrived"),
-                          F.col("order_purchase_timestamp").cast("string").alias("purchased")).dropna()
-    changes = times.groupBy("order_id").applyInPandasWithState(
-        count_once, f"order_id string, {TIMES}, change int", TIMES, "append", GroupStateTimeout.NoTimeout)
-    changes.writeStream.foreachBatch(lambda rows, batch: _write_changes(rows, batch, output)) \
+    now = F.current_timestamp()  # one value for a whole batch, kept when the batch is repeated
+    counted = orders.select("order_id", F.col("order_approved_at").alias("arrived"),
+                            F.col("order_purchase_timestamp").alias("purchased")).dropna() \
+        .withColumn("seen", now).groupBy("order_id") \
+        .agg(F.min(F.struct("arrived", "purchased", "seen")).alias("first"), F.min("seen").alias("known_since")) \
+        .where(F.col("first.seen") == now) \
+        .select("order_id", "first.arrived", "first.purchased", (F.col("known_since") != now).alias("replaces"))
+    counted.writeStream.outputMode("update").foreachBatch(lambda rows, batch: _write_changes(rows, batch, output)) \
         .option("checkpointLocation", f"{output}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
-def _write_changes(changes: DataFrame, batch: int, output: str) -> None:
-    hour = F.concat(F.substring("purchased", 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
-    rows = changes.select("order_id", F.col("arrived").cast("timestamp_ntz").alias("arrived"),
-                          F.col("purchased").cast("timestamp_ntz").alias("purchased"), hour.alias("hour"), "change") \
-        .withColumn("late", F.expr(f"arrived >= hour + {LATE_AFTER}")).persist()
-    rows.where("late").drop("late").write.mode("overwrite").parquet(f"{output}/late_orders/batch={batch}")
-    rows.groupBy("hour").agg(F.sum(F.expr("if(late, 0, change)")).alias("orders"),
-                             F.sum(F.expr("if(late, change, 0)")).alias("late_orders")) \
+def _write_changes(counted: DataFrame, batch: int, output: str) -> None:
+    spark, own = counted.sparkSession, f"{output}/counted/batch={batch}"
+    counted.write.mode("overwrite").parquet(own)
+    new = spark.read.schema(COUNTED).parquet(own)
+    changes = new.select("order_id", "arrived", "purchased", F.lit(1).alias("change"))
+    replacing = new.where("replaces").select("order_id")
+    if not replacing.isEmpty():
+        replaced = spark.read.schema(f"{COUNTED}, batch long").parquet(f"{output}/counted") \
+            .where(F.col("batch") < batch).join(replacing, "order_id", "left_semi") \
+            .groupBy("order_id").agg(F.min(F.struct("arrived", "purchased")).alias("first"))
+        changes = changes.unionByName(replaced.select("order_id", "first.*", F.lit(-1).alias("change")))
+    hour = F.concat(F.substring(F.col("purchased").cast("string"), 1, 13), F.lit(":00:00")).cast("timestamp_ntz")
+    changes = changes.withColumn("hour", hour).withColumn("late", F.expr(f"arrived >= hour + {LATE_AFTER}"))
+    changes.where("late").drop("late").write.mode("overwrite").parquet(f"{output}/late_orders/batch={batch}")
+    changes.groupBy("hour").agg(F.sum(F.expr("if(late, 0, change)")).alias("orders"),
+                                F.sum(F.expr("if(late, change, 0)")).alias("late_orders")) \
         .write.mode("overwrite").parquet(f"{output}/hours/batch={batch}")
-    rows.unpersist()
 
 
 def hourly_orders(spark: SparkSession, output: str) -> DataFrame:
