@@ -22,7 +22,7 @@ from starloom.operators.profile import union_all
 from starloom.operators.quality import dq_report, scorecard
 from starloom.operators.rules import count_rules, domain_violation, extra_metrics, range_violation
 from starloom.plans import dimensions as dims
-from starloom.plans import activity, facts, history, sales
+from starloom.plans import activity, facts, history, locations, sales
 from starloom.plans.reconcile import CLEANERS, cleansing_counters as counters_of, order_columns
 from starloom.plans.rules import (DOMAIN_RULES, DQ_FACT_ORDER, DQ_RCL_ORDERS, EXTRA_ORDER_METRICS,
                                   RANGE_RULES, STAR_COLUMN_RULES, STAR_SUITES, STAR_UNIQUE_KEYS)
@@ -652,3 +652,10 @@ def hourly_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
     output = new_run_dir(spark, "hourly_orders")
     follow_orders(order_columns(stream_staged(spark, folder, "stg_orders")), output)
     return hourly_orders(spark, output)
+
+
+def repair_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and sellers with missing states, regions and cities filled in, stored and read back."""
+    st = Staged(spark, folder)
+    return _stored(spark, "repaired_locations", locations.repair_locations(
+        st.rcl("customers"), st.rcl("sellers"), st.rcl("geolocation")))
