@@ -19,14 +19,13 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.profile import union_all
 from starloom.sources.csv import csv_reader, scan_csv
-from starloom.sources.tables import TableStore
+from starloom.sources.tables import TableStore, read_if_any
 
 
 @dataclass(frozen=True)
@@ -132,26 +131,14 @@ def staged_rows(spark: SparkSession, src: StreamSource, state: IngestState) -> D
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (*src.columns, "source_file")])
     if loc is None:
         return spark.createDataFrame([], schema)
-    _, output = loc
-    try:
-        return spark.read.schema(schema).parquet(output).select(*schema.names)
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)  # no file has arrived yet
+    return read_if_any(spark, loc[1], schema).select(*schema.names)
 
 
 def ingest_audit(spark: SparkSession, src: StreamSource, state: IngestState) -> DataFrame:
     """Per streamed file: its records, how many of them are staged, and its status, as ``load_audit`` reports them."""
     loc = state.locations(src.name)
-    try:
-        ledger = spark.read.schema("source_file string, rows_expected long").parquet(f"{loc[1]}_ledger") if loc else None
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        ledger = None  # no file has arrived yet
-    if ledger is None:
-        ledger = spark.createDataFrame([], "source_file string, rows_expected long")
+    counts = "source_file string, rows_expected long"
+    ledger = read_if_any(spark, f"{loc[1]}_ledger", counts) if loc else spark.createDataFrame([], counts)
     staged = staged_rows(spark, src, state).groupBy("source_file").agg(F.count("*").alias("rows_loaded"))
     files = ledger.groupBy("source_file").agg(F.sum("rows_expected").alias("rows_expected")) \
         .join(staged, "source_file", "left").withColumn("rows_loaded", F.coalesce("rows_loaded", F.lit(0)))
