@@ -19,6 +19,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import row_digest, short_key
 from starloom.model import STAR_TABLES
 from starloom.operators.profile import union_all
 from starloom.plans import dimensions as dims
@@ -36,9 +37,9 @@ def _unseen(store: TableStore, entity: str, staged: DataFrame) -> tuple[str, int
     """Write the delivery's cleaned rows that are not stored yet to a new segment."""
     table = f"rcl_{entity}"
     rows = CLEANERS[entity].run(staged, check_rows=False)
-    known = store.read(table)
-    named = known.join(rows.select("order_id").distinct(), "order_id", "left_semi").select(*rows.columns)
-    return store.write_segment(table, rows.subtract(named))
+    known = store.read(table).select(row_digest(*rows.columns).alias("digest"))
+    return store.write_segment(table, rows.withColumn("digest", row_digest(*rows.columns))
+                               .join(known, "digest", "left_anti").drop("digest"))
 
 
 def _new_members(stored: DataFrame, found: DataFrame, key: list[str]) -> DataFrame:
@@ -100,13 +101,16 @@ def named_fact(star: Mapping[str, DataFrame]) -> DataFrame:
     def member(dim: str, key: str, **names: str) -> DataFrame:
         return star[dim].select(F.col("surrogate_key").alias(key), *[F.col(c).alias(name) for name, c in names.items()])
 
-    fact = star["fact_sale_item"]
-    for dim, key in (("dim_product", "product"), ("dim_customer", "customer"), ("dim_seller", "seller")):
-        fact = fact.join(member(dim, f"{key}_key", **{f"{key}_natural_key": "natural_key"}), f"{key}_key", "left")
-    fact = fact.join(member("dim_payment", "payment_key", payment_type="payment_type",
-                            payment_installments="payment_installments"), "payment_key", "left")
+    # The small dimensions first: their long keys are gone when the rows are shuffled for the large ones.
+    fact = star["fact_sale_item"].join(member("dim_payment", "payment_key", payment_type="payment_type",
+                                              payment_installments="payment_installments"), "payment_key", "left")
     for role, key in facts.DATE_ROLES.items():
         fact = fact.join(member("dim_date", key, **{role: "full_date"}), key, "left")
+    large = {"dim_seller": "seller", "dim_product": "product", "dim_customer": "customer"}
+    fact = fact.withColumns({f"{key}_key": short_key(f"{key}_key") for key in large.values()})
+    for dim, key in large.items():
+        named = star[dim].select(short_key("surrogate_key").alias(f"{key}_key"), F.col("natural_key").alias(f"{key}_natural_key"))
+        fact = fact.join(named, f"{key}_key", "left")
     return fact.select("natural_key", "order_status", "price", "freight_value", "review_score", "product_natural_key",
                        "customer_natural_key", "seller_natural_key", "payment_type", "payment_installments",
                        *facts.DATE_ROLES)

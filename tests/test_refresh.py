@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom import jobs
+from starloom.functions.keys import row_digest
 from starloom.plans.refresh import GROWING, named_fact, refresh_star
 from starloom.plans.warehouse import PublishBlocked
 
@@ -52,3 +53,16 @@ def test_a_refused_refresh_keeps_the_star(spark, sf001):
     assert store.current() == before
     with pytest.raises(ValueError, match="customers"):
         refresh_star(store, {"customers": st.staging("stg_customers")}, jobs.LOAD_DATE)
+
+
+def test_dates_are_named_before_the_large_dimensions(spark, sf001):
+    """Rows shuffled for customers and products carry short dates and keys instead of eight long ones."""
+    plan = named_fact(jobs.stored_star(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert ["customer_key" in joins[0], "product_key" in joins[1], "seller_key" in joins[2]] == [True] * 3
+
+
+def test_row_digests_tell_nulls_and_borders_apart(spark):
+    rows = [("a", "bc"), ("ab", "c"), ("a", None), (None, "a"), ("a", ""), (None, None), ("~", None), ("1:a", "")]
+    digests = spark.createDataFrame(rows * 2, "x string, y string").select(row_digest("x", "y").alias("d"))
+    assert digests.distinct().count() == len(rows) and {len(r.d) for r in digests.collect()} == {16}
