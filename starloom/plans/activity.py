@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.text import strip_text
+from starloom.operators.profile import union_all
 
 Star = Mapping[str, DataFrame]
 
@@ -124,8 +125,10 @@ def seller_backlog_daily(star: Star) -> DataFrame:
 def daily_buyers(star: Star) -> DataFrame:
     """One small summary (a HyperLogLog sketch) of the persons who bought on each day."""
     persons = star["dim_customer"].select(F.col("surrogate_key").alias("customer_key"), "natural_key")
-    return _dated(star, "purchase_date").select("purchase_date", "customer_key").distinct().join(persons, "customer_key") \
-        .groupBy(F.col("purchase_date").alias("day")).agg(F.hll_sketch_agg("natural_key", SKETCH_BITS).alias("buyers"))
+    days = star["dim_date"].select(F.col("surrogate_key").alias("purchase_date_key"), F.col("full_date").alias("day"))
+    return star["fact_sale_item"].select("purchase_date_key", "customer_key").join(days, "purchase_date_key") \
+        .select("day", "customer_key").distinct().join(persons, "customer_key") \
+        .groupBy("day").agg(F.hll_sketch_agg("natural_key", SKETCH_BITS).alias("buyers"))
 
 
 def buyers_between(summaries: DataFrame, first: str, last: str) -> DataFrame:
@@ -137,32 +140,32 @@ def buyers_between(summaries: DataFrame, first: str, last: str) -> DataFrame:
 def active_buyers(summaries: DataFrame, windows: tuple[int, ...] = BUYER_WINDOWS) -> DataFrame:
     """Estimated different buyers in the windows that end on each day with sales.
 
-    A person who is in two summaries counts once in their union, so spans may overlap: any window is the
-    union of two spans of the same power of two, and each power is the union of two of the one before.
+    A person who is in two summaries counts once in their union. The calendar is cut into blocks as long
+    as the window, so each window is the end of one block and the start of the next. Running unions from
+    both ends of every block give these parts, with one pass over the summaries for each window.
     """
-    spans = {1: summaries.select("day", "buyers")}
-
-    def ending(size: int, back: int) -> DataFrame:
-        """The span of ``size`` days that ends ``back`` days before each day."""
-        return spans[size].select(F.date_add("day", back).alias("day"), "buyers")
-
-    def union(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.unionByName(b).groupBy("day").agg(F.hll_union_agg("buyers").alias("buyers"))
-
-    size = 1
-    while 2 * size <= max(windows):
-        spans[2 * size] = union(ending(size, 0), ending(size, size))
-        size *= 2
-    found = []
-    for window in windows:
-        size = 1 << (window.bit_length() - 1)
-        whole = spans[size] if size == window else union(ending(size, 0), ending(size, window - size))
-        found.append(whole.join(summaries.select("day"), "day", "left_semi").select(
-            "day", F.lit(window).alias("window_days"), F.hll_sketch_estimate("buyers").alias("buyers_estimate")))
-    result = found[0]
-    for other in found[1:]:
-        result = result.unionByName(other)
-    return result
+    days = summaries.where("day IS NOT NULL").select("day", "buyers")
+    found = [_buyers_until(days, window).select(
+        "day", F.lit(window).alias("window_days"), F.hll_sketch_estimate("buyers").alias("buyers_estimate"))
+        for window in windows]
+    return union_all(found)
+
+
+def _buyers_until(days: DataFrame, window: int) -> DataFrame:
+    """One summary of the ``window`` days up to each of the given days."""
+    if window == 1:
+        return days
+    number = F.unix_date("day")
+    blocks = days.withColumn("first", F.date_sub("day", F.pmod(number, F.lit(window))))
+    block = Window.partitionBy("first")
+    union = F.hll_union_agg("buyers")
+    starts = blocks.select("day", union.over(block.orderBy("day")).alias("starts"))
+    # The union from a day to the end of its block also serves the days without sales just before it.
+    since = F.coalesce(F.date_add(F.lag("day").over(block.orderBy("day")), 1), "first")
+    ends = blocks.select(union.over(block.orderBy(F.desc("day"))).alias("ends"), F.sequence(since, "day").alias("from")) \
+        .select("ends", F.explode("from").alias("from")).select(F.date_add("from", window - 1).alias("day"), "ends")
+    return starts.join(ends, "day", "left").select(
+        "day", F.coalesce(F.hll_union("starts", "ends"), "starts").alias("buyers"))
 
 
 def payment_reconciliation(rcl_items: DataFrame, rcl_payments: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.plans import activity
@@ -118,6 +119,31 @@ def test_buyers_of_any_period_are_within_the_error(spark, sf001, star, items):
         assert close(found, last, days)
 
 
+def test_windows_over_days_without_sales(spark):
+    days = [dt.date(1969, 12, 20) + k * DAY for k in (0, 1, 5, 12, 13, 40, 41, 371, 406, 1200)]
+    sales = spark.createDataFrame([(day, f"p{(7 * i + k) % 23}") for i, day in enumerate(days) for k in range(9)],
+                                  "day date, person string")
+    summaries = sales.groupBy("day").agg(F.hll_sketch_agg("person", activity.SKETCH_BITS).alias("buyers"))
+    bought = defaultdict(set)
+    for r in sales.collect():
+        bought[r.day].add(r.person)
+    result = activity.active_buyers(summaries)
+    assert {(r.day, r.window_days): r.buyers_estimate for r in result.collect()} == {
+        (day, n): len(set().union(*(bought[other] for other in days if 0 <= (day - other).days < n)))
+        for day in days for n in activity.BUYER_WINDOWS}
+    # The work per window stays the same however long it is.
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("hll_union_agg") <= 2 * len(activity.BUYER_WINDOWS)
+
+
+def test_wide_item_rows_move_once_for_their_joins(spark, sf001):
+    """Customers join the narrow orders, so all joins of the items share one key."""
+    plan = jobs.fact_source(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 4 and "customer_id" in joins[-1]
+    assert all("order_id" in line and "customer_id" not in line for line in joins[:-1])
+
+
 def test_payments_against_items(spark, sf001):
     money = "order_id string, order_item_id int, price decimal(10,2), freight_value decimal(10,2)"
     D = Decimal
