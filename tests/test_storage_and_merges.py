@@ -105,3 +105,11 @@ def test_allocation_sums_exactly_against_brute_force(spark):
     assert out["o3-1"].allocated_payment is None and out["o3-1"].order_payment is None
     for order, total in (("o1", Decimal("100.00")), ("o2", Decimal("0.05"))):
         assert sum(r.allocated_payment for r in out.values() if r.order_id == order) == total
+
+
+def test_stored_keys_take_little_more_than_their_information(spark, tmp_path):
+    """Keys are hexadecimal text, half of which is redundant."""
+    store = TableStore(spark, str(tmp_path / "keys"), fresh=True)
+    store.overwrite("keys", spark.range(50_000).select(F.md5(F.col("id").cast("string")).alias("key")))
+    size = sum(f.stat().st_size for f in (tmp_path / "keys" / "keys").rglob("*.parquet"))
+    assert size < 0.7 * 32 * 50_000
