@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.keys import short_key
 from starloom.functions.text import strip_text
 from starloom.operators.profile import union_all
 
@@ -59,9 +60,10 @@ def shipping_lanes(star: Star, rcl_orders: DataFrame, rcl_customers: DataFrame,
         .groupBy("order_id").agg(F.min("point").alias("to"))
     sellers = located(rcl_sellers, strip_text("seller_id"), "natural_key", "seller_zip_code_prefix")
     origin = star["dim_seller"].join(sellers, "natural_key", "left").select(
-        F.col("surrogate_key").alias("seller_key"), "seller_region", F.col("point").alias("origin"))
-    regions = star["dim_customer"].select(F.col("surrogate_key").alias("customer_key"), "customer_region")
-    items = star["fact_sale_item"].select("order_id", "seller_key", "customer_key", "freight_value") \
+        short_key("surrogate_key").alias("seller_key"), "seller_region", F.col("point").alias("origin"))
+    regions = star["dim_customer"].select(short_key("surrogate_key").alias("customer_key"), "customer_region")
+    keys = [short_key(key).alias(key) for key in ("seller_key", "customer_key")]
+    items = star["fact_sale_item"].select("order_id", *keys, "freight_value") \
         .join(to, "order_id", "left").join(origin, "seller_key").join(regions, "customer_key") \
         .withColumn("km", great_circle_km(F.col("origin"), F.col("to")))
     return items.groupBy("seller_region", "customer_region").agg(

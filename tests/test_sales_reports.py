@@ -95,3 +95,20 @@ def test_rejected_and_sold_items_make_up_all_items(spark, sf001, fact):
     rejected = jobs.rejected_sale_items(spark, sf001)
     assert items.exceptAll(rejected.drop("reason")).select("order_id", "order_item_id").distinct().count() \
         == fact.count()
+
+
+def test_centroids_group_the_points_once(spark):
+    """Both readers of the counted coordinates use the same shuffle."""
+    points = spark.createDataFrame([("01", 1.5, 2.5), ("01", 3.5, 2.5), ("02", 0.0, 1.0)],
+                                   "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double") \
+        .selectExpr("geolocation_zip_code_prefix", "cast(geolocation_lat as decimal(12,8)) geolocation_lat",
+                    "cast(geolocation_lng as decimal(12,8)) geolocation_lng")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = sales.geolocation_zip_centroids(points)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert {tuple(r) for r in found.collect()} == {("01", 2.5, 2.5), ("02", 0.0, 1.0)}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert "ReusedExchange" in plan
